@@ -332,4 +332,4 @@ def oclc_transitive_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of stored volumes in one date and enumeration whose titles nearly match."""
-    return similarity.near_duplicate_titles(_docs(spark, folder, ("volumeIdentifier", *MATCH_KEYS)))
+    return similarity.near_duplicate_titles(spark, _docs(spark, folder, ("volumeIdentifier", *MATCH_KEYS)))
