@@ -149,10 +149,11 @@ def store_winners(store_rows, update_rows, until=None) -> dict:
     for path, op, modified, content in versions:
         if until is not None and modified > until:
             continue
-        key = (modified, op == "delete", bytes(content) if content is not None else b"")
+        # A missing content orders below any bytes, as a null does in Spark.
+        key = (modified, op == "delete", content is not None, bytes(content) if content is not None else b"")
         if path not in best or key > best[path][0]:
             best[path] = (key, op, modified, content)
-    return {p: (v[2], bytes(v[3])) for p, v in best.items() if v[1] == "upsert"}
+    return {p: (v[2], None if v[3] is None else bytes(v[3])) for p, v in best.items() if v[1] == "upsert"}
 
 
 def components(nodes, links) -> dict:
