@@ -19,3 +19,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     store are only read by queries that parse documents).
     """
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """The Parquet table ``name`` under ``folder`` as a stream of its files.
+
+    The path is given as a one-match glob (``<name>.parque[t]``): Spark's file
+    stream source accepts a glob whether the table is one file or a folder
+    of part files, where a plain file path would be rejected.
+    """
+    schema = read_table(spark, folder, name).schema
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
+    )

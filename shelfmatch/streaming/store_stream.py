@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmatch.plans import sinks
 from shelfmatch.session import run_folder
 from shelfmatch.sources import store as store_src
-from shelfmatch.sources.tables import DOC_UPDATES, VOLUME_DOCS, read_table
+from shelfmatch.sources.tables import DOC_UPDATES, VOLUME_DOCS, read_table, read_table_stream
 
 CHANGES = "changes"
 CHECKPOINT = "checkpoint"
@@ -69,8 +69,6 @@ def compact_store(spark: SparkSession, store: DataFrame, state: str, output: str
 def streaming_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``doc_updates`` of a table folder into ``volume_docs`` and return the final store."""
     state = run_folder(spark, "store-stream")
-    path = f"{folder.rstrip('/')}/{DOC_UPDATES}.parquet"
-    schema = read_table(spark, folder, DOC_UPDATES).schema
-    updates = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+    updates = read_table_stream(spark, folder, DOC_UPDATES)
     start_change_stream(updates, state).awaitTermination()
     return current_store(spark, read_table(spark, folder, VOLUME_DOCS), state)
