@@ -170,11 +170,23 @@ def misfiled_documents(spark: SparkSession, folder: str) -> DataFrame:
 # --- manifest --------------------------------------------------------------------
 
 
+# Reference SQL (DuckDB dialect) for the manifest as written.
+MANIFEST_SCAN_SQL = "SELECT line_no, value AS id FROM manifest_lines"
+
 def manifest_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest as written, one row per line, spread over the default parallelism."""
     return manifest_src.manifest_scan(spark, _manifest(spark, folder))
 
 
+# Reference SQL (DuckDB dialect) for ID validity and the namespace / local ID split.
+ID_VALIDATE_SQL = r"""
+SELECT line_no, value AS id,
+       coalesce(regexp_full_match(value, '[^./]+\.[^\r\n]+'), false) AS valid,
+       CASE WHEN regexp_full_match(value, '[^./]+\.[^\r\n]+') THEN split_part(value, '.', 1) END AS namespace,
+       CASE WHEN regexp_full_match(value, '[^./]+\.[^\r\n]+') THEN substr(value, strpos(value, '.') + 1) END AS local_id
+FROM manifest_lines
+"""
+
 def id_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Every manifest line with its validity, namespace and local ID."""
     return manifest_src.id_validate(_manifest(spark, folder))
@@ -209,11 +221,39 @@ def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 # --- store and change feed ----------------------------------------------------------
 
 
+# Reference SQL (DuckDB dialect): the newest version of each path, deletions removed.
+STORE_UPSERT_SQL = """
+WITH versions AS (
+  SELECT path, 'upsert' AS op, modified, content FROM volume_docs
+  UNION ALL SELECT path, op, modified, content FROM doc_updates
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY path ORDER BY modified DESC, (op = 'delete') DESC, content DESC NULLS LAST) AS rn
+  FROM versions
+)
+SELECT path, modified, content FROM ranked WHERE rn = 1 AND op = 'upsert'
+"""
+
 def store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The store after merging the whole change feed."""
     return store_src.store_upsert(_store(spark, folder), _updates(spark, folder))
 
 
+# Reference SQL (DuckDB dialect): the store rebuilt at the fixed past instant.
+STORE_AS_OF_SQL = """
+WITH versions AS (
+  SELECT path, 'upsert' AS op, modified, content FROM volume_docs
+  UNION ALL SELECT path, op, modified, content FROM doc_updates
+), kept AS (
+  SELECT * FROM versions WHERE modified <= TIMESTAMPTZ '2023-06-30 00:00:00+00'
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY path ORDER BY modified DESC, (op = 'delete') DESC, content DESC NULLS LAST) AS rn
+  FROM kept
+)
+SELECT path, modified, content FROM ranked WHERE rn = 1 AND op = 'upsert'
+"""
+
 def store_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The store as it stood at the fixed past instant."""
     return store_src.store_as_of(_store(spark, folder), _updates(spark, folder), AS_OF_INSTANT)
@@ -247,11 +287,23 @@ def groups_changed_by_updates(spark: SparkSession, folder: str) -> DataFrame:
 # --- second catalogue -----------------------------------------------------------------
 
 
+# Reference SQL (DuckDB dialect) for the default match over catalogue records.
+RECORDS_DUPLICATE_GROUPS_SQL = """
+SELECT title, pubDate, enumerationChronology, list_sort(list(volumeIdentifier)) AS ids, count(*) AS n
+FROM catalog_records GROUP BY title, pubDate, enumerationChronology
+"""
+
 def records_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The default match over the catalogue's typed records."""
     return grouping.duplicate_groups(_records(spark, folder))
 
 
+# Reference SQL (DuckDB dialect) for catalogue records grouped on title and names.
+GROUPS_BY_TITLE_AND_NAMES_SQL = """
+SELECT title, names, list_sort(list(volumeIdentifier)) AS ids, count(*) AS n
+FROM catalog_records GROUP BY title, names
+"""
+
 def groups_by_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue records grouped on title and the whole names array."""
     return grouping.groups_by_keys(_records(spark, folder), "volumeIdentifier", ["title", "names"])
@@ -272,6 +324,9 @@ def store_catalog_diff(spark: SparkSession, folder: str) -> DataFrame:
     return compare.store_catalog_diff(match_documents(spark, folder), _records(spark, folder))
 
 
+# Reference SQL (DuckDB dialect) for records with and without a catalogue number.
+OCLC_SPLIT_SQL = "SELECT volumeIdentifier, oclc IS NOT NULL AS has_oclc FROM catalog_records"
+
 def oclc_split(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue records with and without a catalogue number."""
     return oclc.oclc_split(_records(spark, folder))
@@ -297,6 +352,12 @@ def oclc_error_capture(spark: SparkSession, folder: str) -> DataFrame:
     return oclc.oclc_errors(_records(spark, folder))
 
 
+# Reference SQL (DuckDB dialect) for number-less records grouped by title and date.
+GROUPS_WITHOUT_OCLC_SQL = """
+SELECT title, pubDate, list_sort(list(volumeIdentifier)) AS ids, count(*) AS n
+FROM catalog_records WHERE oclc IS NULL GROUP BY title, pubDate
+"""
+
 def groups_without_oclc(spark: SparkSession, folder: str) -> DataFrame:
     """Records without a catalogue number grouped by title and date."""
     return oclc.groups_without_oclc(_records(spark, folder))

@@ -1,0 +1,51 @@
+"""Queries compared with their reference SQL, run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import duckdb
+import pytest
+
+from shelfmatch.plans import from_tables
+
+TABLES = ["volume_docs", "manifest_lines", "doc_updates", "catalog_records"]
+
+CASES = [
+    (from_tables.manifest_scan, from_tables.MANIFEST_SCAN_SQL),
+    (from_tables.id_validate, from_tables.ID_VALIDATE_SQL),
+    (from_tables.store_upsert, from_tables.STORE_UPSERT_SQL),
+    (from_tables.store_as_of, from_tables.STORE_AS_OF_SQL),
+    (from_tables.records_duplicate_groups, from_tables.RECORDS_DUPLICATE_GROUPS_SQL),
+    (from_tables.groups_by_keys, from_tables.GROUPS_BY_TITLE_AND_NAMES_SQL),
+    (from_tables.oclc_split, from_tables.OCLC_SPLIT_SQL),
+    (from_tables.groups_without_oclc, from_tables.GROUPS_WITHOUT_OCLC_SQL),
+]
+
+
+def _plain(value):
+    if isinstance(value, (bytes, bytearray, memoryview)):
+        return bytes(value)
+    if isinstance(value, dt.datetime):
+        return value.replace(tzinfo=None) if value.tzinfo is None else value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(value, list):
+        return tuple(_plain(v) for v in value)
+    return value
+
+
+def _rows(rows):
+    return sorted((tuple(_plain(v) for v in r) for r in rows), key=repr)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_query_equals_reference_sql(spark, data_dir, name, query, sql):
+    folder = f"{data_dir}/{name}"
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for table in TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    expected = _rows(con.execute(sql).fetchall())
+    df = query(spark, folder)
+    got = _rows(df.collect())
+    assert got == expected
