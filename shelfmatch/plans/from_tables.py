@@ -205,7 +205,7 @@ def document_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def manifest_lines_classified(spark: SparkSession, folder: str, fields=MATCH_FIELDS) -> DataFrame:
     """Every manifest line followed through lookup and parsing to its outcome."""
     resolved = resolution.resolve_manifest(_manifest(spark, folder))
-    return resolution.classify_lines(resolution.lookup_documents(resolved, _store(spark, folder)), fields)
+    return resolution.classify_lines_from_store(resolved, _store(spark, folder), fields)
 
 
 def error_capture(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,7 +54,7 @@ def lines_from_store(
     if num_partitions is not None:
         manifest = _spread(spark, manifest, num_partitions)
     resolved = resolution.resolve_manifest(manifest)
-    return resolution.classify_lines(resolution.lookup_documents(resolved, store), fields)
+    return resolution.classify_lines_from_store(resolved, store, fields)
 
 
 def write_dedup_output(spark: SparkSession, lines: DataFrame, output: str, with_meta: bool = False) -> None:
