@@ -71,11 +71,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _undirected(spokes.unionByName(centre))
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two duplicate-free edge sets are equal."""
-    if a.count() != b.count():
-        return False
-    return a.join(b, ["src", "dst"], "left_anti").isEmpty()
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether no node is both the source and the target of an edge.
+
+    Edges run from the larger node to the smaller, and every round keeps
+    the components unchanged; when no target has an edge of its own, the
+    edges form disjoint stars, each a whole component centred on its
+    smallest node, which is the fixed point of the rounds.
+    """
+    targets = edges.select("dst").distinct()
+    sources = edges.select(F.col("src").alias("dst")).distinct()
+    return targets.join(sources, "dst", "left_semi").isEmpty()
 
 
 def component_edges(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -83,10 +89,9 @@ def component_edges(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX
     checkpoint_dir(spark)
     current = _undirected(edges).checkpoint(eager=True)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        if _same_edges(nxt, current):
-            return nxt
-        current = nxt
+        if _is_star_forest(current):
+            return current
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
