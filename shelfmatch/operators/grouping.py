@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.documents import MATCH_KEYS
+from shelfmatch.session import checkpoint_dir
 
 KeyLike = str | Column
 
@@ -98,9 +99,13 @@ def group_membership(docs: DataFrame, keys: Sequence[KeyLike] = MATCH_KEYS) -> D
 
     Groups are reduced to (keys, min ID, count) and joined back to their
     members, instead of ranking members with a window, which would put a
-    whole giant group into one task.
+    whole giant group into one task.  Needs a checkpoint folder.
     """
     keyed = docs.select("path", "volumeIdentifier", *_key_columns(keys))
+    # Members are read twice (group summaries, then the join back); the
+    # small keyed rows are checkpointed so the documents are parsed once.
+    checkpoint_dir(keyed.sparkSession)
+    keyed = keyed.checkpoint(eager=True)
     names = _key_names(docs, keys)
     sizes = group_sizes(keyed, "volumeIdentifier", names).select(
         *names, F.col("first_id").alias("group_rep"), F.col("n").alias("group_size")
