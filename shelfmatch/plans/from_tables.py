@@ -170,7 +170,7 @@ def misfiled_documents(spark: SparkSession, folder: str) -> DataFrame:
 # --- manifest --------------------------------------------------------------------
 
 
-# Reference SQL (DuckDB dialect) for the manifest as written.
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: the manifest as written.
 MANIFEST_SCAN_SQL = "SELECT line_no, value AS id FROM manifest_lines"
 
 def manifest_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +178,7 @@ def manifest_scan(spark: SparkSession, folder: str) -> DataFrame:
     return manifest_src.manifest_scan(spark, _manifest(spark, folder))
 
 
-# Reference SQL (DuckDB dialect) for ID validity and the namespace / local ID split.
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: ID validity and the namespace / local ID split.
 ID_VALIDATE_SQL = r"""
 SELECT line_no, value AS id,
        coalesce(regexp_full_match(value, '[^./]+\.[^\r\n]+'), false) AS valid,
@@ -221,7 +221,7 @@ def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 # --- store and change feed ----------------------------------------------------------
 
 
-# Reference SQL (DuckDB dialect): the newest version of each path, deletions removed.
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: the newest version of each path, deletions removed.
 STORE_UPSERT_SQL = """
 WITH versions AS (
   SELECT path, 'upsert' AS op, modified, content FROM volume_docs
@@ -239,7 +239,7 @@ def store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return store_src.store_upsert(_store(spark, folder), _updates(spark, folder))
 
 
-# Reference SQL (DuckDB dialect): the store rebuilt at the fixed past instant.
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: the store rebuilt at the fixed past instant.
 STORE_AS_OF_SQL = """
 WITH versions AS (
   SELECT path, 'upsert' AS op, modified, content FROM volume_docs
@@ -287,7 +287,7 @@ def groups_changed_by_updates(spark: SparkSession, folder: str) -> DataFrame:
 # --- second catalogue -----------------------------------------------------------------
 
 
-# Reference SQL (DuckDB dialect) for the default match over catalogue records.
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: the default match over catalogue records.
 RECORDS_DUPLICATE_GROUPS_SQL = """
 SELECT title, pubDate, enumerationChronology, list_sort(list(volumeIdentifier)) AS ids, count(*) AS n
 FROM catalog_records GROUP BY title, pubDate, enumerationChronology
@@ -298,7 +298,7 @@ def records_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return grouping.duplicate_groups(_records(spark, folder))
 
 
-# Reference SQL (DuckDB dialect) for catalogue records grouped on title and names.
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: catalogue records grouped on title and names.
 GROUPS_BY_TITLE_AND_NAMES_SQL = """
 SELECT title, names, list_sort(list(volumeIdentifier)) AS ids, count(*) AS n
 FROM catalog_records GROUP BY title, names
@@ -324,7 +324,7 @@ def store_catalog_diff(spark: SparkSession, folder: str) -> DataFrame:
     return compare.store_catalog_diff(match_documents(spark, folder), _records(spark, folder))
 
 
-# Reference SQL (DuckDB dialect) for records with and without a catalogue number.
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: records with and without a catalogue number.
 OCLC_SPLIT_SQL = "SELECT volumeIdentifier, oclc IS NOT NULL AS has_oclc FROM catalog_records"
 
 def oclc_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,7 +352,7 @@ def oclc_error_capture(spark: SparkSession, folder: str) -> DataFrame:
     return oclc.oclc_errors(_records(spark, folder))
 
 
-# Reference SQL (DuckDB dialect) for number-less records grouped by title and date.
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: number-less records grouped by title and date.
 GROUPS_WITHOUT_OCLC_SQL = """
 SELECT title, pubDate, list_sort(list(volumeIdentifier)) AS ids, count(*) AS n
 FROM catalog_records WHERE oclc IS NULL GROUP BY title, pubDate

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.identifiers import id_path, is_valid_id
@@ -51,11 +51,12 @@ def store_versions(store: DataFrame, updates: DataFrame) -> DataFrame:
     return current.unionByName(updates.select("path", "op", "modified", "content"))
 
 
-def _version(prefix: str = "") -> "F.Column":
+def _version() -> Column:
+    """A version's rank: later modified first, then delete over upsert, then greater content bytes."""
     return F.struct(
-        F.col(f"{prefix}modified").alias("modified"),
-        (F.col(f"{prefix}op") == F.lit(OP_DELETE)).alias("is_delete"),
-        F.col(f"{prefix}content").alias("content"),
+        F.col("modified").alias("modified"),
+        (F.col("op") == F.lit(OP_DELETE)).alias("is_delete"),
+        F.col("content").alias("content"),
     )
 
 

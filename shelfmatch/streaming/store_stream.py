@@ -28,12 +28,22 @@ CHANGES = "changes"
 CHECKPOINT = "checkpoint"
 
 
+def merge_changes(spark: SparkSession, updates: DataFrame, state: str, batch_id: int) -> bool:
+    """Merge one batch of change rows into the store kept at ``state`` (batch or stream alike).
+
+    Only the batch's per-path winners are written.  A batch id already
+    merged is skipped, and merging the same rows again under a new id leaves
+    the store unchanged, because the store is a per-path maximum.
+    """
+    target = f"{state}/{CHANGES}/batch={batch_id:020d}"
+    return sinks.publish_once(spark, store_src.winning_versions(updates), target)
+
+
 def change_log_writer(state: str):
     """The ``foreachBatch`` function that appends one batch's winners to the change log."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{state}/{CHANGES}/batch={batch_id:020d}"
-        sinks.publish_once(batch.sparkSession, store_src.winning_versions(batch), target)
+        merge_changes(batch.sparkSession, batch, state, batch_id)
 
     return apply_batch
 

@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Queries compared with their equivalent SQL, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ def _rows(rows):
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_equals_reference_sql(spark, data_dir, name, query, sql):
+def test_query_equals_equivalent_sql(spark, data_dir, name, query, sql):
     folder = f"{data_dir}/{name}"
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

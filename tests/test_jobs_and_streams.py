@@ -168,3 +168,16 @@ def test_streaming_groups_equal_batch_groups(spark, data_dir):
     batch = {(r["title"], r["pubDate"], r["enumerationChronology"]): (list(r["ids"]), r["n"])
              for r in from_tables.duplicate_groups(spark, folder).collect()}
     assert streamed == batch
+
+
+def test_merging_a_feed_twice_changes_nothing(spark, data_dir, scratch):
+    folder = f"{data_dir}/odd"
+    store = read_table(spark, folder, "volume_docs")
+    updates = read_table(spark, folder, "doc_updates")
+    state = f"{scratch}/state"
+    assert store_stream.merge_changes(spark, updates, state, 0)
+    once = sorted(map(tuple, store_stream.current_store(spark, store, state).collect()))
+    assert not store_stream.merge_changes(spark, updates, state, 0)
+    assert store_stream.merge_changes(spark, updates, state, 1)
+    twice = sorted(map(tuple, store_stream.current_store(spark, store, state).collect()))
+    assert once == twice == sorted(map(tuple, from_tables.store_upsert(spark, folder).collect()))
