@@ -3,8 +3,8 @@
 Jobs that write intermediate or output folders without being given a path
 (the ready-made table queries, streaming checkpoints) put them under the
 session's checkpoint directory, which on a cluster names a shared folder
-(``spark.checkpoint.dir``).  Nothing is written to executor-local
-temporary folders.
+(``spark.checkpoint.dir``; without it, a folder in the warehouse directory).
+Nothing is written to executor-local temporary folders.
 """
 
 from __future__ import annotations
@@ -31,16 +31,25 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails when none is configured."""
+    """The session's shared checkpoint folder, set up on first use.
+
+    ``spark.checkpoint.dir`` is used when configured.  Otherwise a folder
+    inside the session's warehouse directory is used, since that also names
+    storage every executor reaches; an executor-local temporary folder never
+    is.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach")
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach")
+        configured = f"{warehouse.rstrip('/')}/_shelfmatch_checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def run_folder(spark: SparkSession, kind: str) -> str:
