@@ -53,22 +53,25 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every neighbour larger than a node to the smallest node of its neighbourhood."""
+    """Link every neighbour larger than a node to the smallest node of its neighbourhood.
+
+    The output already runs from larger to smaller without loops
+    (v > u >= m); repeats are removed by the small-star step that follows.
+    """
     both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
     )
     mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = both.join(mins, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("src"), F.col("m").alias("dst"))
-    return _undirected(out)
+    return both.join(mins, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("src"), F.col("m").alias("dst"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link every node and its smaller neighbours to the smallest of them."""
+    """Link every node and its smaller neighbours to the smallest of them, each edge once."""
     oriented = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))  # v < u
     mins = oriented.groupBy("u").agg(F.min("v").alias("m"))
     spokes = oriented.join(mins, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
     centre = mins.select(F.col("u").alias("src"), F.col("m").alias("dst"))
-    return _undirected(spokes.unionByName(centre))
+    return spokes.unionByName(centre).where(F.col("src") != F.col("dst")).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

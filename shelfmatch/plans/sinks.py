@@ -77,21 +77,37 @@ def error_lines(errors: DataFrame) -> DataFrame:
 def write_error_reports(errors: DataFrame, folder: str) -> list[str]:
     """Write ``volume_errors.txt`` (stage id) and ``meta_errors.txt`` (other stages) into ``folder``.
 
-    Each report is written only when it has entries; the names of the
-    written reports are returned.
+    Both reports come from one write partitioned by report name, so a report
+    with no rows gets no folder and no extra job is spent checking for
+    emptiness; the partition folders are then renamed to the report names.
+    The names of the written reports are returned.
     """
+    spark = errors.sparkSession
+    parts = f"{folder.rstrip('/')}/_error_reports"
+    report = F.when(F.col("stage") == F.lit("id"), F.lit(VOLUME_ERRORS)).otherwise(F.lit(META_ERRORS))
+    lines = errors.select(
+        F.concat(F.col("input"), F.lit("\t"), F.col("error")).alias("value"), report.alias("report")
+    )
+    lines.write.mode("errorifexists").partitionBy("report").text(parts)
     written = []
-    for name, cond in (
-        (VOLUME_ERRORS, F.col("stage") == F.lit("id")),
-        (META_ERRORS, F.col("stage") != F.lit("id")),
-    ):
-        part = errors.where(cond)
-        if not part.isEmpty():
-            write_lines(error_lines(part), f"{folder.rstrip('/')}/{name}")
+    for name in (VOLUME_ERRORS, META_ERRORS):
+        part = f"{parts}/report={name}"
+        if path_exists(spark, part):
+            fs, src = _hadoop_path(spark, part)
+            _, dst = _hadoop_path(spark, f"{folder.rstrip('/')}/{name}")
+            if not fs.rename(src, dst):
+                raise OSError(f"could not move {part}")
             written.append(name)
+    _remove_own_folder(spark, parts)
     return written
 
 
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder this module created moments ago in the same run (now holding only markers)."""
+    fs, jpath = _hadoop_path(spark, folder)
+    fs.delete(jpath, True)
+
+
 def read_report(spark: SparkSession, output: str) -> DataFrame:
     """The report lines of a finished output folder (its top-level part files only)."""
     lines = spark.read.option("lineSep", "\n").text(f"{output.rstrip('/')}/part-*")
