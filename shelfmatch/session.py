@@ -14,15 +14,27 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings these jobs are designed for: adaptive execution (partition
-# coalescing and skew-join splitting), UTC timestamps.
+# coalescing and skew-join splitting, so a hot match key's partition of a
+# join is split across tasks), UTC timestamps, and input splits of 256 MiB.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
 
+def shuffle_partitions_for(shuffle_bytes: int, target_bytes: int = 256 * 1024 * 1024) -> int:
+    """A ``spark.sql.shuffle.partitions`` value giving about ``target_bytes`` per reducer.
+
+    AQE coalesces small partitions at run time, so erring high is cheap;
+    erring low makes reducers spill.
+    """
+    return max(1, -(-shuffle_bytes // target_bytes))
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the recommended runtime settings to ``spark``."""
     for key, value in RECOMMENDED_CONF.items():
