@@ -394,3 +394,32 @@ def oclc_transitive_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of stored volumes in one date and enumeration whose titles nearly match."""
     return similarity.near_duplicate_titles(spark, _docs(spark, folder, ("volumeIdentifier", *MATCH_KEYS)))
+
+
+# --- further views of the match ---------------------------------------------------------
+
+
+def cross_namespace_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per contributor namespace, how many of its volumes have a duplicate held by another namespace."""
+    return stats.cross_namespace_duplicates(match_documents(spark, folder))
+
+
+def group_moves_by_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose group representative changes when the change feed is applied.
+
+    One row per path whose representative differs before and after the
+    updates, including paths that appear or disappear (null on that side).
+    Unlike comparing member lists, every row stays small however large the
+    groups are.
+    """
+    fields = ("volumeIdentifier", *MATCH_KEYS)
+    before = grouping.group_membership(parsing.usable_documents(_store(spark, folder), fields))
+    after = grouping.group_membership(parsing.usable_documents(store_upsert(spark, folder), fields))
+    joined = before.select("path", F.col("volumeIdentifier").alias("id_before"), F.col("group_rep").alias("rep_before")).join(
+        after.select("path", F.col("volumeIdentifier").alias("id_after"), F.col("group_rep").alias("rep_after")),
+        "path",
+        "full",
+    )
+    return joined.where(~F.col("rep_before").eqNullSafe(F.col("rep_after"))).select(
+        "path", F.coalesce("id_after", "id_before").alias("volumeIdentifier"), "rep_before", "rep_after"
+    )

@@ -224,3 +224,44 @@ def test_stats_on_empty(spark):
 
     empty = edge(spark).limit(0)
     assert stats.group_size_histogram(empty).count() == 0
+
+
+def test_cross_namespace_duplicates(spark, data_dir):
+    folder = _folder(data_dir, "odd")
+    docs = bf.usable_documents(arrow_rows(folder, "volume_docs", ["path", "content"]))
+    spaces = {}
+    for d in docs:
+        key = tuple(d[k] for k in bf.MATCH_KEYS)
+        ns = d["volumeIdentifier"].split(".", 1)[0] if "." in d["volumeIdentifier"] else None
+        spaces.setdefault(key, set()).add(ns)
+    expected = {}
+    for d in docs:
+        key = tuple(d[k] for k in bf.MATCH_KEYS)
+        ns = d["volumeIdentifier"].split(".", 1)[0] if "." in d["volumeIdentifier"] else None
+        v, s = expected.get(ns, (0, 0))
+        expected[ns] = (v + 1, s + (len(spaces[key]) > 1))
+    got = {r["namespace"]: (r["volumes"], r["shared"]) for r in from_tables.cross_namespace_duplicates(spark, folder).collect()}
+    assert got == expected
+
+
+def test_group_moves_by_updates(spark, data_dir):
+    folder = _folder(data_dir, "odd")
+    store = arrow_rows(folder, "volume_docs", ["path", "modified", "content"])
+    updates = arrow_rows(folder, "doc_updates", ["path", "op", "modified", "content"])
+
+    def reps(rows):
+        docs = bf.usable_documents(rows)
+        groups = bf.groups(docs)
+        return {d["path"]: (d["volumeIdentifier"], groups[tuple(d[k] for k in bf.MATCH_KEYS)][0]) for d in docs}
+
+    before = reps([(p, c) for p, _, c in store])
+    after = reps([(p, c) for p, (_, c) in bf.store_winners(store, updates).items()])
+    expected = {}
+    for path in before.keys() | after.keys():
+        rb = before.get(path, (None, None))[1]
+        ra = after.get(path, (None, None))[1]
+        if rb != ra:
+            expected[path] = ((after.get(path) or before.get(path))[0], rb, ra)
+    got = {r["path"]: (r["volumeIdentifier"], r["rep_before"], r["rep_after"])
+           for r in from_tables.group_moves_by_updates(spark, folder).collect()}
+    assert got == expected
