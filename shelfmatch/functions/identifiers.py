@@ -34,6 +34,9 @@ PAIRTREE_TO = "=+,"
 
 _RESERVED_HEX = [format(ord(c), "02X") for c in PAIRTREE_RESERVED]
 
+# A local ID made only of characters that pairtree cleaning keeps as they are.
+PLAIN_LOCAL_PATTERN = r'\A[\x21-\x7E&&[^"*+,<=>?\\^|]]*\z'
+
 
 def is_valid_id(value: Column) -> Column:
     """True when ``value`` is a well-formed volume ID; false (never null) otherwise."""
@@ -51,7 +54,18 @@ def id_local(value: Column) -> Column:
 
 
 def pairtree_clean(local_id: Column) -> Column:
-    """The cleaned form of a local ID, used for directory and file names."""
+    """The cleaned form of a local ID, used for directory and file names.
+
+    Most IDs need no escaping and take the single ``translate``; only the
+    others are cut into UTF-8 bytes, whose per-byte lambda is interpreted
+    rather than compiled.
+    """
+    return F.when(
+        local_id.rlike(PLAIN_LOCAL_PATTERN), F.translate(local_id, PAIRTREE_FROM, PAIRTREE_TO)
+    ).otherwise(_escaped_clean(local_id))
+
+
+def _escaped_clean(local_id: Column) -> Column:
     byte_hex = F.regexp_extract_all(F.hex(F.encode(local_id, "UTF-8")), F.lit("(..)"), 1)
     escaped = F.transform(
         byte_hex,
@@ -72,4 +86,6 @@ def pairtree_path(namespace: Column, local_id: Column) -> Column:
 
 def id_path(value: Column) -> Column:
     """Relative metadata path for a raw ID value; null when the ID is not valid."""
-    return F.when(is_valid_id(value), pairtree_path(id_namespace(value), id_local(value)))
+    namespace = F.substring_index(value, ".", 1)
+    local = value.substr(F.instr(value, ".") + 1, F.length(value))
+    return F.when(is_valid_id(value), pairtree_path(namespace, local))

@@ -34,6 +34,19 @@ def test_pairtree_paths(spark):
         assert row["path"] == row["expected"]
 
 
+def test_pairtree_paths_of_every_ascii_character(spark):
+    # Each printable character alone, beside a plain letter, and beside one
+    # that needs escaping, so that both ways of cleaning an ID see it.
+    ids = []
+    for code in range(0x20, 0x80):
+        c = chr(code)
+        ids += [f"x.a{c}b", f"x.{c}", f"x.é{c}"]
+    ids = [i for i in ids if bf.is_valid_id(i)]
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    got = {r["id"]: r["path"] for r in df.select("id", id_path(F.col("id")).alias("path")).collect()}
+    assert got == {i: bf.pairtree_path(i) for i in ids}
+
+
 def test_invalid_ids(spark):
     df = spark.createDataFrame([(v,) for v in INVALID], "id string")
     rows = df.select(is_valid_id(F.col("id")).alias("valid"), id_path(F.col("id")).alias("path")).collect()
