@@ -117,3 +117,108 @@ def test_records_groups_and_isbn_groups(spark, data_dir, name):
             isbn.setdefault(value, []).append(d["volumeIdentifier"])
     got_isbn = {r["isbn"]: list(r["ids"]) for r in from_tables.isbn_groups(spark, folder).collect()}
     assert got_isbn == {k: sorted(v) for k, v in isbn.items()}
+
+
+NEAR_DOC_SCHEMA = "path string, volumeIdentifier string, title string, pubDate string, enumerationChronology string"
+
+
+def _near_duplicate_truth(docs, threshold=0.8):
+    """Brute force: all document pairs of one block, their similarity, and the components they link."""
+    links, sims = [], []
+    for a, b in itertools.combinations(docs, 2):
+        if a[2] is None or b[2] is None or a[3] is None or b[3] is None:
+            continue
+        if a[3] != b[3] or a[4] != b[4]:
+            continue
+        if a[2] == b[2]:
+            continue
+        ga, gb = bf.grams(bf.tidy(a[2])), bf.grams(bf.tidy(b[2]))
+        sim = len(ga & gb) / len(ga | gb)
+        if sim >= threshold:
+            links.append((a[0], b[0]))
+            sims.append(sim)
+    exact = {}
+    for d in docs:
+        if d[2] is not None and d[3] is not None:
+            exact.setdefault((d[2], d[3], d[4]), []).append(d[0])
+    # Same-title documents of a linked title share its cluster.
+    linked = {p for pair in links for p in pair}
+    for paths in exact.values():
+        if linked & set(paths):
+            links += [(paths[0], p) for p in paths[1:]]
+    nodes = {p for pair in links for p in pair}
+    labels = bf.components(nodes, links)
+    sizes = {}
+    for label in labels.values():
+        sizes[label] = sizes.get(label, 0) + 1
+    return {n: (labels[n], sizes[labels[n]]) for n in nodes}, sims
+
+
+def test_near_duplicate_groups_of_built_rows(spark):
+    from shelfmatch.operators import similarity
+
+    docs = [
+        # A chain: p01 and p05 are not near each other (0.797), but both are near p03.
+        ("p01", "x.1", "Report of the commissioner of agriculture for the year", "1890", ""),
+        ("p02", "x.2", "REPORT of the commissioner  of agriculture for the year ", "1890", ""),
+        ("p03", "x.3", "Report of the commissioner of agriculture for the year 1890", "1890", ""),
+        ("p04", "x.4", "Report of the commissioner of agriculture for the year 1890", "1890", ""),
+        ("p05", "x.5", "Report of the commissioner of agriculture for the year 1890 and 1891", "1890", ""),
+        # Same titles in another block, a null enumeration block and an empty one.
+        ("p06", "x.6", "Report of the commissioner of agriculture for the year", "1891", ""),
+        ("p07", "x.7", "Report of the commissioner of agriculture for the year", "1890", None),
+        ("p08", "x.8", "Report of the commissioner of agriculture for the year 1890", "1890", None),
+        # Composed and decomposed forms of one title are the same form.
+        ("p09", "x.9", "Po\u00e9sies compl\u00e8tes", "1850", "v.1"),
+        ("p10", "x.10", "Poe\u0301sies comple\u0300tes", "1850", "v.1"),
+        # Unrelated, exact copies only, and rows without a title or a date.
+        ("p11", "x.11", "A treatise on fluxions", "1901", ""),
+        ("p12", "x.12", "A treatise on fluxions", "1901", ""),
+        ("p13", "x.13", None, "1901", ""),
+        ("p14", "x.14", "Report of the commissioner of agriculture for the year", None, ""),
+        ("p15", None, "Report of the commissioner of agriculture for the year", "1890", ""),
+    ]
+    expected, sims = _near_duplicate_truth(docs)
+    assert expected["p01"][0] == expected["p05"][0] == "p01"
+    assert expected["p10"] == ("p09", 2)
+    # Every true link is far above the threshold, so banding finds it with near certainty.
+    assert min(sims) > 0.85
+    df = spark.createDataFrame(docs, NEAR_DOC_SCHEMA)
+    rows = similarity.near_duplicate_groups(spark, df).collect()
+    got = {r["path"]: (r["cluster"], r["size"]) for r in rows}
+    assert got == expected
+    assert {r["path"]: r["volumeIdentifier"] for r in rows} == {d[0]: d[1] for d in docs if d[0] in expected}
+
+
+def test_near_duplicate_groups_consistent_with_pairs(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    pairs = from_tables.near_duplicate_titles(spark, folder).collect()
+    groups = {r["path"]: (r["cluster"], r["size"]) for r in from_tables.near_duplicate_groups(spark, folder).collect()}
+    # Both sides of every reported pair are in one cluster.
+    for r in pairs:
+        assert groups[r["path_a"]][0] == groups[r["path_b"]][0]
+    sizes = {}
+    for cluster, _ in groups.values():
+        sizes[cluster] = sizes.get(cluster, 0) + 1
+    assert all(size == sizes[cluster] and cluster in groups for cluster, size in groups.values())
+    assert all(cluster == min(p for p, (c, _) in groups.items() if c == cluster) for cluster, _ in groups.values())
+
+
+def test_title_grams_match_python_on_any_text(spark):
+    from pyspark.sql import functions as F
+
+    from shelfmatch.operators import similarity
+
+    forms = [
+        "", "a", "ab", "abc", "abcd", "aaaa", "a b c",
+        "a\U0001F600b\U0001F601c",
+        "\U0001F600\U0001F601\U0001F602",
+        "\U0001F600\U0001F601",
+        "été",
+        "line\nbreak\r\nhere",
+        "été 中文字",
+    ]
+    df = spark.createDataFrame([(f,) for f in forms], "form string")
+    rows = df.select("form", similarity.title_grams(F.col("form")).alias("grams")).collect()
+    assert {r["form"]: set(r["grams"]) for r in rows} == {f: bf.grams(f) for f in forms}
+    assert all(len(r["grams"]) == len(set(r["grams"])) for r in rows)
