@@ -11,14 +11,15 @@ reducer as one partial result per map task, not as raw rows.  Only
 ``duplicate_groups`` and ``groups_by_keys`` build member arrays, because
 their output is defined as one row per group; every other operator here
 keeps to bounded per-group state (counts and minimums), so a giant group
-never has to fit in one row.
+never has to fit in one row.  ``merging_variants`` lists the raw keys that
+tidying would merge, one row per raw spelling.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.documents import MATCH_KEYS
@@ -111,3 +112,25 @@ def group_membership(docs: DataFrame, keys: Sequence[KeyLike] = MATCH_KEYS) -> D
         *names, F.col("first_id").alias("group_rep"), F.col("n").alias("group_size")
     )
     return null_safe_key_join(keyed, sizes, names).select("path", "volumeIdentifier", "group_rep", "group_size")
+
+
+def merging_variants(
+    df: DataFrame, raw_keys: Sequence[str], tidied: Callable[[Column], Column], suffix: str = "_key"
+) -> DataFrame:
+    """Raw keys that become one key once tidied, for curating the source values.
+
+    One row per distinct raw key whose tidied key is shared with at least one
+    other raw key: the tidied keys (each raw name plus ``suffix``), the raw
+    keys, ``n`` (rows carrying that raw key) and ``variants`` (distinct raw
+    keys with the same tidied key).
+
+    Rows are counted per raw key first (one partially aggregated shuffle), so
+    ``tidied`` runs once per distinct raw key, not per row, and the window
+    over a tidied key holds one row per raw spelling however many rows share
+    it.
+    """
+    per_raw = df.groupBy(*raw_keys).agg(F.count(F.lit(1)).alias("n"))
+    tidy_names = [f"{k}{suffix}" for k in raw_keys]
+    keyed = per_raw.select(*[tidied(F.col(k)).alias(t) for k, t in zip(raw_keys, tidy_names)], *raw_keys, "n")
+    variants = F.count(F.lit(1)).over(Window.partitionBy(*tidy_names))
+    return keyed.select("*", variants.alias("variants")).where(F.col("variants") > 1)

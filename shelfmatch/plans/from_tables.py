@@ -148,6 +148,17 @@ def normalized_key_groups(spark: SparkSession, folder: str) -> DataFrame:
     return grouping.groups_by_keys(match_documents(spark, folder), "volumeIdentifier", keys)
 
 
+def normalized_key_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw (title, pubDate, enumeration) keys that merge with others once tidied.
+
+    Columns as in ``normalized_key_groups`` for the tidied keys
+    (``title_key``, ``pubDate_key``, ``enumeration_key``), then the raw keys,
+    the documents carrying each raw key and how many raw keys merge.
+    """
+    changes = grouping.merging_variants(match_documents(spark, folder), list(MATCH_KEYS), tidy_key)
+    return changes.withColumnRenamed("enumerationChronology_key", "enumeration_key")
+
+
 def isbn_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Stored volumes grouped by each distinct ISBN text they carry."""
     docs = _docs(spark, folder, ("volumeIdentifier", "isbn"))

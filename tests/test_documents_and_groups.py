@@ -195,6 +195,25 @@ def test_normalized_keys(spark, data_dir):
     assert got == expected
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_normalized_key_changes_match_python(spark, data_dir, name):
+    folder = _folder(data_dir, name)
+    docs = bf.usable_documents(arrow_rows(folder, "volume_docs", ["path", "content"]))
+    per_raw = {}
+    for d in docs:
+        raw = tuple(d[k] for k in bf.MATCH_KEYS)
+        per_raw[raw] = per_raw.get(raw, 0) + 1
+    by_tidy = {}
+    for raw in per_raw:
+        by_tidy.setdefault(tuple(bf.tidy(v) for v in raw), []).append(raw)
+    expected = {
+        (*tidied, *raw, per_raw[raw], len(raws))
+        for tidied, raws in by_tidy.items() if len(raws) > 1 for raw in raws
+    }
+    got = {tuple(r) for r in from_tables.normalized_key_changes(spark, folder).collect()}
+    assert got == expected
+
+
 def test_normalized_key_laws(spark):
     from shelfmatch.functions.text import tidy_key
 
