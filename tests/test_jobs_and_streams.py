@@ -170,6 +170,35 @@ def test_streaming_groups_equal_batch_groups(spark, data_dir):
     assert streamed == batch
 
 
+def test_group_stream_survives_a_restart_and_a_replayed_batch(spark, data_dir, scratch):
+    folder = f"{data_dir}/odd"
+    store = read_table(spark, folder, "volume_docs").select("path", "content")
+    feed = f"{scratch}/docs"
+    parts = store.randomSplit([0.4, 0.3, 0.3], seed=11)
+    parts[0].write.parquet(f"{feed}/part=0")
+    state = f"{scratch}/state"
+
+    def run():
+        stream = spark.readStream.schema(store.schema).option("maxFilesPerTrigger", 1).parquet(f"{feed}/*")
+        groups_stream.start_group_stream(stream, state).awaitTermination()
+
+    run()
+    parts[1].write.parquet(f"{feed}/part=1")
+    parts[2].write.parquet(f"{feed}/part=2")
+    run()
+    run()
+    # A batch delivered again under an id that is already published is skipped.
+    assert not groups_stream.publish_batch(spark, parts[0], state, 0)
+
+    def as_dict(df):
+        return {(r["title"], r["pubDate"], r["enumerationChronology"]): (list(r["ids"]), r["n"]) for r in df.collect()}
+
+    assert as_dict(groups_stream.current_groups(spark, state)) == as_dict(from_tables.duplicate_groups(spark, folder))
+    quarantined = {(r["path"], r["reason"]) for r in groups_stream.current_quarantine(spark, state).collect()}
+    expected = {(r["path"], r["reason"]) for r in from_tables.parse_quarantine(spark, folder).collect()}
+    assert quarantined == expected and quarantined
+
+
 def test_merging_a_feed_twice_changes_nothing(spark, data_dir, scratch):
     folder = f"{data_dir}/odd"
     store = read_table(spark, folder, "volume_docs")
