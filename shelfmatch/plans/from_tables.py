@@ -407,6 +407,11 @@ def near_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.near_duplicate_titles(spark, _docs(spark, folder, ("volumeIdentifier", *MATCH_KEYS)))
 
 
+def near_duplicate_title_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of nearly equal stored titles in one date and enumeration, with their document counts."""
+    return similarity.near_duplicate_title_pairs(spark, _docs(spark, folder, ("volumeIdentifier", *MATCH_KEYS)))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of stored volumes linked through near-duplicate titles in one date and enumeration."""
     return similarity.near_duplicate_groups(spark, _docs(spark, folder, ("volumeIdentifier", *MATCH_KEYS)))

@@ -222,3 +222,33 @@ def test_title_grams_match_python_on_any_text(spark):
     rows = df.select("form", similarity.title_grams(F.col("form")).alias("grams")).collect()
     assert {r["form"]: set(r["grams"]) for r in rows} == {f: bf.grams(f) for f in forms}
     assert all(len(r["grams"]) == len(set(r["grams"])) for r in rows)
+
+
+def test_near_duplicate_title_pairs_against_all_pairs(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    docs = [d for d in bf.usable_documents(arrow_rows(folder, "volume_docs", ["path", "content"]))
+            if d["title"] is not None and d["pubDate"] is not None]
+    carried = {}
+    for d in docs:
+        key = (d["title"], d["pubDate"], d["enumerationChronology"])
+        carried[key] = carried.get(key, 0) + 1
+    truth = {}
+    for (ta, pa, ea), (tb, pb, eb) in itertools.combinations(carried, 2):
+        if pa != pb or ea != eb or ta == tb:
+            continue
+        ga, gb = bf.grams(bf.tidy(ta)), bf.grams(bf.tidy(tb))
+        sim = len(ga & gb) / len(ga | gb)
+        if sim >= 0.8:
+            a, b = sorted((ta, tb))
+            truth[(a, b, pa, ea)] = (sim, carried[(a, pa, ea)], carried[(b, pa, ea)])
+    rows = from_tables.near_duplicate_title_pairs(spark, folder).collect()
+    got = {(r["title_a"], r["title_b"], r["pubDate"], r["enumerationChronology"]): (r["similarity"], r["docs_a"], r["docs_b"])
+           for r in rows}
+    assert len(got) == len(rows) and truth
+    for key, (sim, na, nb) in got.items():
+        assert key in truth
+        assert abs(truth[key][0] - sim) < 1e-12 and truth[key][1:] == (na, nb)
+    assert len(got) >= 0.9 * len(truth)
+    # Expanded to documents, the title pairs are exactly the document pairs.
+    pairs = from_tables.near_duplicate_titles(spark, folder).count()
+    assert pairs == sum(na * nb for _, na, nb in got.values())
