@@ -343,6 +343,73 @@ def oclc_split(spark: SparkSession, folder: str) -> DataFrame:
     return oclc.oclc_split(_records(spark, folder))
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check the catalogue-number
+# queries.  The shared steps: number each record row that has a number text, expand
+# the text into candidate values (string elements of a JSON array, or the whole
+# non-empty text; null for a "[" text that is not a JSON array), cut each value's
+# trailing number, and keep each row's distinct numbers.
+_OCLC_STEPS_SQL = r"""
+WITH numbered AS (
+  SELECT row_number() OVER () AS rid, volumeIdentifier, title, pubDate, oclc
+  FROM catalog_records WHERE oclc IS NOT NULL
+), expanded AS (
+  SELECT *, CASE
+      WHEN starts_with(oclc, '[') THEN
+        CASE WHEN json_valid(oclc) AND json_type(oclc) = 'ARRAY' THEN
+          list_transform(list_filter(json_extract(oclc, '$[*]'), lambda e: json_type(e) = 'VARCHAR'),
+                         lambda e: json_extract_string(e, '$'))
+        END
+      WHEN oclc = '' THEN []
+      ELSE [oclc]
+    END AS vals
+  FROM numbered
+), exploded AS (
+  SELECT rid, volumeIdentifier, title, pubDate, unnest(vals) AS value FROM expanded
+), normalized AS (
+  SELECT *, nullif(regexp_extract(value, '(?s)\A.*?([1-9][0-9]+)\z', 1), '') AS number FROM exploded
+), distinct_numbers AS (
+  SELECT DISTINCT rid, volumeIdentifier, title, pubDate, number FROM normalized WHERE number IS NOT NULL
+)
+"""
+
+# Equivalent SQL: one row per candidate value.
+OCLC_EXPLODE_SQL = _OCLC_STEPS_SQL + "SELECT volumeIdentifier, value FROM exploded"
+
+# Equivalent SQL: candidate values with their trailing number.
+OCLC_NORMALIZE_SQL = _OCLC_STEPS_SQL + "SELECT volumeIdentifier, value, number FROM normalized"
+
+# Equivalent SQL: each record row's distinct numbers.
+OCLC_DISTINCT_SQL = _OCLC_STEPS_SQL + "SELECT volumeIdentifier, title, pubDate, number FROM distinct_numbers"
+
+# Equivalent SQL: records grouped by the number itself.
+OCLC_NUMBER_GROUPS_SQL = _OCLC_STEPS_SQL + """
+SELECT number, list_sort(list(volumeIdentifier)) AS ids, count(*) AS n FROM distinct_numbers GROUP BY number
+"""
+
+# Equivalent SQL: number rows grouped by title and date.
+GROUPS_WITH_OCLC_SQL = _OCLC_STEPS_SQL + """
+SELECT title, pubDate, list_sort(list(volumeIdentifier)) AS ids, count(*) AS n
+FROM distinct_numbers GROUP BY title, pubDate
+"""
+
+# Equivalent SQL: both legacy group sets, side by side, equal keys not merged.
+OCLC_UNION_SQL = _OCLC_STEPS_SQL + """
+SELECT 'without' AS side, title, pubDate, list_sort(list(volumeIdentifier)) AS ids, count(*) AS n
+FROM catalog_records WHERE oclc IS NULL GROUP BY title, pubDate
+UNION ALL
+SELECT 'with' AS side, title, pubDate, list_sort(list(volumeIdentifier)) AS ids, count(*) AS n
+FROM distinct_numbers GROUP BY title, pubDate
+"""
+
+# Equivalent SQL: record rows whose number text yields no number, with the reason.
+OCLC_ERROR_CAPTURE_SQL = _OCLC_STEPS_SQL + """
+SELECT volumeIdentifier, oclc,
+       CASE WHEN oclc = '' THEN 'empty' WHEN vals IS NULL THEN 'bad_array'
+            WHEN len(vals) = 0 THEN 'no_value' ELSE 'no_number' END AS reason
+FROM expanded e WHERE NOT EXISTS (SELECT 1 FROM distinct_numbers d WHERE d.rid = e.rid)
+"""
+
+
 def oclc_explode(spark: SparkSession, folder: str) -> DataFrame:
     """One row per candidate catalogue-number value."""
     return oclc.oclc_explode(_records(spark, folder))

@@ -20,6 +20,13 @@ CASES = [
     (from_tables.groups_by_keys, from_tables.GROUPS_BY_TITLE_AND_NAMES_SQL),
     (from_tables.oclc_split, from_tables.OCLC_SPLIT_SQL),
     (from_tables.groups_without_oclc, from_tables.GROUPS_WITHOUT_OCLC_SQL),
+    (from_tables.oclc_explode, from_tables.OCLC_EXPLODE_SQL),
+    (from_tables.oclc_normalize, from_tables.OCLC_NORMALIZE_SQL),
+    (from_tables.oclc_distinct, from_tables.OCLC_DISTINCT_SQL),
+    (from_tables.oclc_number_groups, from_tables.OCLC_NUMBER_GROUPS_SQL),
+    (from_tables.groups_with_oclc, from_tables.GROUPS_WITH_OCLC_SQL),
+    (from_tables.oclc_union, from_tables.OCLC_UNION_SQL),
+    (from_tables.oclc_error_capture, from_tables.OCLC_ERROR_CAPTURE_SQL),
 ]
 
 
@@ -37,7 +44,7 @@ def _rows(rows):
     return sorted((tuple(_plain(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_equals_equivalent_sql(spark, data_dir, name, query, sql):
     folder = f"{data_dir}/{name}"
