@@ -474,6 +474,11 @@ def near_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.near_duplicate_titles(spark, _docs(spark, folder, ("volumeIdentifier", *MATCH_KEYS)))
 
 
+def multivolume_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored titles of one date spread over several enumerations, with their parts and copies."""
+    return stats.multivolume_sets(match_documents(spark, folder))
+
+
 def near_duplicate_title_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of nearly equal stored titles in one date and enumeration, with their document counts."""
     return similarity.near_duplicate_title_pairs(spark, _docs(spark, folder, ("volumeIdentifier", *MATCH_KEYS)))

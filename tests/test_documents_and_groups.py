@@ -214,6 +214,48 @@ def test_normalized_key_changes_match_python(spark, data_dir, name):
     assert got == expected
 
 
+def _multivolume_truth(docs):
+    """Brute force: per (title, pubDate), its parts, documents, unnumbered documents and copied parts."""
+    per = {}
+    for d in docs:
+        per.setdefault((d["title"], d["pubDate"]), []).append(d["enumerationChronology"])
+    out = {}
+    for key, enums in per.items():
+        counts = Counter(e for e in enums if e not in (None, ""))
+        if len(counts) >= 2:
+            unnumbered = sum(1 for e in enums if e in (None, ""))
+            out[key] = (len(counts), len(enums), unnumbered, sum(1 for c in counts.values() if c >= 2))
+    return out
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_multivolume_sets_match_python(spark, data_dir, name):
+    folder = _folder(data_dir, name)
+    docs = bf.usable_documents(arrow_rows(folder, "volume_docs", ["path", "content"]))
+    expected = _multivolume_truth(docs)
+    got = {(r["title"], r["pubDate"]): (r["parts"], r["documents"], r["unnumbered"], r["copied_parts"])
+           for r in from_tables.multivolume_sets(spark, folder).collect()}
+    assert got == expected and expected
+
+
+def test_multivolume_sets_of_built_rows(spark):
+    rows = [
+        ("Atlas", "1900", "v.1"), ("Atlas", "1900", "v.1"), ("Atlas", "1900", "v.2"),
+        ("Atlas", "1900", ""), ("Atlas", "1900", None),
+        ("Atlas", "1901", "v.1"),
+        ("Atlas", None, "v.1"), ("Atlas", None, "v.2"),
+        (None, "1900", "v.1"), (None, "1900", "v.3"),
+        ("Single", "1900", ""), ("Single", "1900", ""),
+    ]
+    df = spark.createDataFrame(rows, "title string, pubDate string, enumerationChronology string")
+    got = {(r["title"], r["pubDate"]): (r["parts"], r["documents"], r["unnumbered"], r["copied_parts"])
+           for r in stats.multivolume_sets(df).collect()}
+    docs = [dict(zip(["title", "pubDate", "enumerationChronology"], r)) for r in rows]
+    assert got == _multivolume_truth(docs)
+    assert got[("Atlas", "1900")] == (2, 5, 2, 1)
+    assert ("Atlas", "1901") not in got and ("Single", "1900") not in got
+
+
 def test_normalized_key_laws(spark):
     from shelfmatch.functions.text import tidy_key
 
