@@ -53,6 +53,55 @@ def _updates(spark: SparkSession, folder: str) -> DataFrame:
 # --- parsing -----------------------------------------------------------------
 
 
+# Equivalent SQL (DuckDB dialect) of the document parse, shared by the SQL of the
+# queries below: decoded, one byte-order mark dropped, the first JSON object
+# (of several lines) kept, documents with a text volumeIdentifier, and their groups.
+_PARSED_DOCUMENTS_SQL = r"""
+WITH decoded AS (
+    SELECT path, length, try(decode(content)) AS raw FROM volume_docs
+), unmarked AS (
+    SELECT path, length, raw,
+           CASE WHEN starts_with(raw, chr(65279)) THEN substr(raw, 2) ELSE raw END AS txt
+    FROM decoded
+), candidate AS (
+    SELECT path, length, raw,
+           CASE WHEN json_valid(txt) THEN txt
+                WHEN json_valid(split_part(txt, chr(10), 1)) THEN split_part(txt, chr(10), 1)
+           END AS doc
+    FROM unmarked
+), objects AS (
+    SELECT path, doc::JSON AS j FROM candidate
+    WHERE doc IS NOT NULL AND json_type(doc::JSON) = 'OBJECT'
+), fields AS (
+    SELECT path,
+           j ->> '$.volumeIdentifier' AS volumeIdentifier,
+           json_type(j, '$.volumeIdentifier') AS id_type,
+           CASE json_type(j, '$.title') WHEN 'VARCHAR' THEN j ->> '$.title' WHEN 'NULL' THEN NULL
+                ELSE (j -> '$.title')::VARCHAR END AS title,
+           CASE WHEN json_type(j, '$.names') = 'ARRAY' THEN
+               list_transform(json_extract(j, '$.names[*]'), lambda x:
+                   CASE json_type(x) WHEN 'VARCHAR' THEN x ->> '$' WHEN 'NULL' THEN NULL ELSE x::VARCHAR END)
+           END AS names,
+           CASE json_type(j, '$.pubDate') WHEN 'VARCHAR' THEN j ->> '$.pubDate' WHEN 'NULL' THEN NULL
+                ELSE (j -> '$.pubDate')::VARCHAR END AS pubDate,
+           CASE json_type(j, '$.enumerationChronology') WHEN 'VARCHAR' THEN j ->> '$.enumerationChronology'
+                WHEN 'NULL' THEN NULL ELSE (j -> '$.enumerationChronology')::VARCHAR END AS enumerationChronology
+    FROM objects
+), documents AS (
+    SELECT path, volumeIdentifier, title, names, pubDate, enumerationChronology
+    FROM fields WHERE id_type = 'VARCHAR'
+), groups AS (
+    SELECT title, pubDate, enumerationChronology, list_sort(list(volumeIdentifier)) AS ids, count(*) AS n
+    FROM documents GROUP BY title, pubDate, enumerationChronology
+)
+"""
+
+
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: the five match fields of usable documents.
+METADATA_PARSE_SQL = _PARSED_DOCUMENTS_SQL + """
+SELECT path, volumeIdentifier, title, names, pubDate, enumerationChronology FROM documents
+"""
+
 def metadata_parse(spark: SparkSession, folder: str) -> DataFrame:
     """The five match fields of every usable stored document."""
     return parsing.metadata_parse(_store(spark, folder))
@@ -63,6 +112,12 @@ def metadata_parse_full(spark: SparkSession, folder: str) -> DataFrame:
     return parsing.metadata_parse_full(_store(spark, folder))
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: documents that fail to decode or parse.
+PARSE_QUARANTINE_SQL = _PARSED_DOCUMENTS_SQL + """
+SELECT path, CASE WHEN raw IS NULL THEN 'decode' ELSE 'parse' END AS reason, length
+FROM candidate WHERE path NOT IN (SELECT path FROM documents)
+"""
+
 def parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Stored documents that cannot take part in matching, with the reason."""
     return parsing.parse_quarantine(_store(spark, folder))
@@ -71,41 +126,92 @@ def parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 # --- duplicate groups over the store -------------------------------------------
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: exact-key groups of usable documents.
+DUPLICATE_GROUPS_SQL = _PARSED_DOCUMENTS_SQL + """
+SELECT title, pubDate, enumerationChronology, ids, n FROM groups
+"""
+
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Stored volumes grouped on exact title, pubDate and enumerationChronology."""
     return grouping.duplicate_groups(match_documents(spark, folder))
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: groups of two or more.
+DUPLICATE_SETS_SQL = _PARSED_DOCUMENTS_SQL + """
+SELECT title, pubDate, enumerationChronology, ids, n FROM groups WHERE n >= 2
+"""
+
 def duplicate_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate groups with at least two members."""
     return grouping.duplicate_sets(match_documents(spark, folder))
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: the smallest ID of each group.
+DEDUPLICATED_IDS_SQL = _PARSED_DOCUMENTS_SQL + """
+SELECT title, pubDate, enumerationChronology, ids[1] AS volumeIdentifier FROM groups
+"""
+
 def deduplicated_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The smallest member ID of every duplicate group, next to the group's keys."""
     return grouping.deduplicated_ids(match_documents(spark, folder)).select(*MATCH_KEYS, "volumeIdentifier")
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: each group as a line of IDs.
+REPORT_IDS_SQL = _PARSED_DOCUMENTS_SQL + """
+SELECT array_to_string(ids, ' ') AS line FROM groups
+"""
+
 def report_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate groups as lines of member IDs."""
     return reports.report_ids(duplicate_groups(spark, folder))
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: each group as IDs and its three keys.
+REPORT_WITH_META_SQL = _PARSED_DOCUMENTS_SQL + """
+SELECT array_to_string(ids, ' ') || chr(9) || coalesce(title, 'null') || chr(9)
+       || coalesce(pubDate, 'null') || chr(9) || coalesce(enumerationChronology, 'null') AS line
+FROM groups
+"""
+
 def report_with_meta(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate groups as lines of member IDs followed by the three keys."""
     return reports.report_with_meta(duplicate_groups(spark, folder))
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: each document with its group's representative and size.
+GROUP_MEMBERSHIP_SQL = _PARSED_DOCUMENTS_SQL + """
+SELECT d.path, d.volumeIdentifier, g.ids[1] AS group_rep, g.n AS group_size
+FROM documents d JOIN groups g
+  ON d.title IS NOT DISTINCT FROM g.title
+ AND d.pubDate IS NOT DISTINCT FROM g.pubDate
+ AND d.enumerationChronology IS NOT DISTINCT FROM g.enumerationChronology
+"""
+
 def group_membership(spark: SparkSession, folder: str) -> DataFrame:
     """One row per usable document with its group's representative and size."""
     return grouping.group_membership(_docs(spark, folder, ("volumeIdentifier", *MATCH_KEYS)))
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: groups and volumes per group size.
+GROUP_SIZE_HISTOGRAM_SQL = _PARSED_DOCUMENTS_SQL + """
+SELECT n, count(*) AS groups, n * count(*) AS volumes FROM groups GROUP BY n
+"""
+
 def group_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """How many groups and volumes there are of each group size."""
     return stats.group_size_histogram(match_documents(spark, folder))
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: the hundred largest groups in rank order.
+TOP_GROUPS_SQL = _PARSED_DOCUMENTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, ids[1], title NULLS FIRST, pubDate NULLS FIRST,
+                                        enumerationChronology NULLS FIRST) AS INTEGER) AS rank,
+       title, pubDate, enumerationChronology, n
+FROM groups
+ORDER BY rank
+LIMIT 100
+"""
+
 def top_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred largest duplicate groups."""
     return stats.top_groups(match_documents(spark, folder), 100)

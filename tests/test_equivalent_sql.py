@@ -27,6 +27,16 @@ CASES = [
     (from_tables.groups_with_oclc, from_tables.GROUPS_WITH_OCLC_SQL),
     (from_tables.oclc_union, from_tables.OCLC_UNION_SQL),
     (from_tables.oclc_error_capture, from_tables.OCLC_ERROR_CAPTURE_SQL),
+    (from_tables.metadata_parse, from_tables.METADATA_PARSE_SQL),
+    (from_tables.parse_quarantine, from_tables.PARSE_QUARANTINE_SQL),
+    (from_tables.duplicate_groups, from_tables.DUPLICATE_GROUPS_SQL),
+    (from_tables.duplicate_sets, from_tables.DUPLICATE_SETS_SQL),
+    (from_tables.deduplicated_ids, from_tables.DEDUPLICATED_IDS_SQL),
+    (from_tables.report_ids, from_tables.REPORT_IDS_SQL),
+    (from_tables.report_with_meta, from_tables.REPORT_WITH_META_SQL),
+    (from_tables.group_membership, from_tables.GROUP_MEMBERSHIP_SQL),
+    (from_tables.group_size_histogram, from_tables.GROUP_SIZE_HISTOGRAM_SQL),
+    (from_tables.top_groups, from_tables.TOP_GROUPS_SQL),
 ]
 
 
