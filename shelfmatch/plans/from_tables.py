@@ -85,10 +85,19 @@ WITH decoded AS (
            CASE json_type(j, '$.pubDate') WHEN 'VARCHAR' THEN j ->> '$.pubDate' WHEN 'NULL' THEN NULL
                 ELSE (j -> '$.pubDate')::VARCHAR END AS pubDate,
            CASE json_type(j, '$.enumerationChronology') WHEN 'VARCHAR' THEN j ->> '$.enumerationChronology'
-                WHEN 'NULL' THEN NULL ELSE (j -> '$.enumerationChronology')::VARCHAR END AS enumerationChronology
+                WHEN 'NULL' THEN NULL ELSE (j -> '$.enumerationChronology')::VARCHAR END AS enumerationChronology,
+           CASE json_type(j, '$.sourceInstitution') WHEN 'VARCHAR' THEN j ->> '$.sourceInstitution'
+                WHEN 'NULL' THEN NULL ELSE (j -> '$.sourceInstitution')::VARCHAR END AS sourceInstitution,
+           CASE json_type(j, '$.rightsAttributes') WHEN 'VARCHAR' THEN j ->> '$.rightsAttributes'
+                WHEN 'NULL' THEN NULL ELSE (j -> '$.rightsAttributes')::VARCHAR END AS rightsAttributes,
+           CASE WHEN json_type(j, '$.isbn') = 'ARRAY' THEN
+               list_transform(json_extract(j, '$.isbn[*]'), lambda x:
+                   CASE json_type(x) WHEN 'VARCHAR' THEN x ->> '$' WHEN 'NULL' THEN NULL ELSE x::VARCHAR END)
+           END AS isbn
     FROM objects
 ), documents AS (
-    SELECT path, volumeIdentifier, title, names, pubDate, enumerationChronology
+    SELECT path, volumeIdentifier, title, names, pubDate, enumerationChronology,
+           sourceInstitution, rightsAttributes, isbn
     FROM fields WHERE id_type = 'VARCHAR'
 ), groups AS (
     SELECT title, pubDate, enumerationChronology, list_sort(list(volumeIdentifier)) AS ids, count(*) AS n
@@ -232,12 +241,33 @@ def heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     return stats.heavy_keys(match_documents(spark, folder), 0.001)
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: documents and group sizes per source institution.
+DUPLICATES_BY_INSTITUTION_SQL = _PARSED_DOCUMENTS_SQL + """
+SELECT d.sourceInstitution, count(*) AS volumes, count(*) FILTER (WHERE g.n >= 2) AS duplicated,
+       (count(*) FILTER (WHERE g.n >= 2))::DOUBLE / count(*) AS share
+FROM documents d JOIN groups g
+  ON d.title IS NOT DISTINCT FROM g.title
+ AND d.pubDate IS NOT DISTINCT FROM g.pubDate
+ AND d.enumerationChronology IS NOT DISTINCT FROM g.enumerationChronology
+GROUP BY d.sourceInstitution
+"""
+
 def duplicates_by_institution(spark: SparkSession, folder: str) -> DataFrame:
     """Per institution, how many of its volumes have a duplicate."""
     docs = _docs(spark, folder, ("volumeIdentifier", *MATCH_KEYS, "sourceInstitution"))
     return stats.duplicates_by_institution(docs)
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: groups of two or more whose members hold several rights values.
+GROUP_RIGHTS_CONFLICTS_SQL = _PARSED_DOCUMENTS_SQL + """
+SELECT title, pubDate, enumerationChronology,
+       list_sort(list(DISTINCT rightsAttributes) FILTER (WHERE rightsAttributes IS NOT NULL)) AS rights,
+       count(*) AS n
+FROM documents
+GROUP BY title, pubDate, enumerationChronology
+HAVING count(*) >= 2 AND count(DISTINCT rightsAttributes) > 1
+"""
+
 def group_rights_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate groups whose members carry different rights statements."""
     docs = _docs(spark, folder, ("volumeIdentifier", *MATCH_KEYS, "rightsAttributes"))
@@ -265,6 +295,16 @@ def normalized_key_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.withColumnRenamed("enumerationChronology_key", "enumeration_key")
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: documents grouped on each distinct ISBN element.
+ISBN_GROUPS_SQL = _PARSED_DOCUMENTS_SQL + """
+, isbn_rows AS (
+    SELECT DISTINCT path, volumeIdentifier, isbn
+    FROM (SELECT path, volumeIdentifier, unnest(isbn) AS isbn FROM documents)
+    WHERE isbn IS NOT NULL
+)
+SELECT isbn, list_sort(list(volumeIdentifier)) AS ids, count(*) AS n FROM isbn_rows GROUP BY isbn
+"""
+
 def isbn_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Stored volumes grouped by each distinct ISBN text they carry."""
     docs = _docs(spark, folder, ("volumeIdentifier", "isbn"))
@@ -426,16 +466,56 @@ def groups_by_keys(spark: SparkSession, folder: str) -> DataFrame:
     return grouping.groups_by_keys(_records(spark, folder), "volumeIdentifier", ["title", "names"])
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: which IDs the store and the catalogue each hold.
+CATALOG_COVERAGE_SQL = _PARSED_DOCUMENTS_SQL + """
+SELECT coalesce(s.id, c.id) AS volumeIdentifier, s.id IS NOT NULL AS in_store, c.id IS NOT NULL AS in_catalog
+FROM (SELECT DISTINCT volumeIdentifier AS id FROM documents) s
+FULL OUTER JOIN (SELECT DISTINCT volumeIdentifier AS id FROM catalog_records) c ON s.id = c.id
+"""
+
 def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which volume IDs the store and the catalogue each hold."""
     return compare.catalog_coverage(_docs(spark, folder, ("volumeIdentifier",)), _records(spark, folder))
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: match keys found in both the store and the catalogue.
+CROSS_CATALOG_MATCHES_SQL = _PARSED_DOCUMENTS_SQL + """
+, records AS (
+    SELECT title, pubDate, enumerationChronology, list_sort(list(volumeIdentifier)) AS record_ids
+    FROM catalog_records GROUP BY title, pubDate, enumerationChronology
+)
+SELECT g.title, g.pubDate, g.enumerationChronology, g.ids AS doc_ids, r.record_ids
+FROM groups g JOIN records r
+  ON g.title IS NOT DISTINCT FROM r.title
+ AND g.pubDate IS NOT DISTINCT FROM r.pubDate
+ AND g.enumerationChronology IS NOT DISTINCT FROM r.enumerationChronology
+"""
+
 def cross_catalog_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Match keys found on both sides, with each side's volumes."""
     return compare.cross_catalog_matches(match_documents(spark, folder), _records(spark, folder))
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: key fields on which a stored document and its catalogue row disagree.
+STORE_CATALOG_DIFF_SQL = _PARSED_DOCUMENTS_SQL + """
+, records AS (
+    SELECT DISTINCT volumeIdentifier, title, pubDate, enumerationChronology FROM catalog_records
+), pairs AS (
+    SELECT d.volumeIdentifier, d.path,
+           d.title AS doc_title, r.title AS record_title,
+           d.pubDate AS doc_pub, r.pubDate AS record_pub,
+           d.enumerationChronology AS doc_enum, r.enumerationChronology AS record_enum
+    FROM documents d JOIN records r ON d.volumeIdentifier = r.volumeIdentifier
+)
+SELECT volumeIdentifier, path, 'title' AS field, doc_title AS doc_value, record_title AS record_value
+FROM pairs WHERE doc_title IS DISTINCT FROM record_title
+UNION ALL
+SELECT volumeIdentifier, path, 'pubDate', doc_pub, record_pub FROM pairs WHERE doc_pub IS DISTINCT FROM record_pub
+UNION ALL
+SELECT volumeIdentifier, path, 'enumerationChronology', doc_enum, record_enum
+FROM pairs WHERE doc_enum IS DISTINCT FROM record_enum
+"""
+
 def store_catalog_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Match-key fields on which a stored document and a catalogue row of the same ID disagree."""
     return compare.store_catalog_diff(match_documents(spark, folder), _records(spark, folder))

@@ -37,6 +37,12 @@ CASES = [
     (from_tables.group_membership, from_tables.GROUP_MEMBERSHIP_SQL),
     (from_tables.group_size_histogram, from_tables.GROUP_SIZE_HISTOGRAM_SQL),
     (from_tables.top_groups, from_tables.TOP_GROUPS_SQL),
+    (from_tables.duplicates_by_institution, from_tables.DUPLICATES_BY_INSTITUTION_SQL),
+    (from_tables.group_rights_conflicts, from_tables.GROUP_RIGHTS_CONFLICTS_SQL),
+    (from_tables.isbn_groups, from_tables.ISBN_GROUPS_SQL),
+    (from_tables.catalog_coverage, from_tables.CATALOG_COVERAGE_SQL),
+    (from_tables.cross_catalog_matches, from_tables.CROSS_CATALOG_MATCHES_SQL),
+    (from_tables.store_catalog_diff, from_tables.STORE_CATALOG_DIFF_SQL),
 ]
 
 
