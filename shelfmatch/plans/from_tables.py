@@ -660,6 +660,22 @@ def near_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.near_duplicate_titles(spark, _docs(spark, folder, ("volumeIdentifier", *MATCH_KEYS)))
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: titles of one date spread over two or more enumerations.
+MULTIVOLUME_SETS_SQL = _PARSED_DOCUMENTS_SQL + """
+, per_part AS (
+    SELECT title, pubDate, enumerationChronology, count(*) AS c
+    FROM documents GROUP BY title, pubDate, enumerationChronology
+)
+SELECT title, pubDate,
+       count(*) FILTER (WHERE coalesce(enumerationChronology, '') <> '') AS parts,
+       sum(c) AS documents,
+       coalesce(sum(c) FILTER (WHERE coalesce(enumerationChronology, '') = ''), 0) AS unnumbered,
+       count(*) FILTER (WHERE coalesce(enumerationChronology, '') <> '' AND c >= 2) AS copied_parts
+FROM per_part
+GROUP BY title, pubDate
+HAVING count(*) FILTER (WHERE coalesce(enumerationChronology, '') <> '') >= 2
+"""
+
 def multivolume_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Stored titles of one date spread over several enumerations, with their parts and copies."""
     return stats.multivolume_sets(match_documents(spark, folder))
@@ -678,6 +694,27 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 # --- further views of the match ---------------------------------------------------------
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: per namespace, volumes sharing a group with another namespace.
+CROSS_NAMESPACE_DUPLICATES_SQL = _PARSED_DOCUMENTS_SQL + """
+, per AS (
+    SELECT title, pubDate, enumerationChronology,
+           CASE WHEN contains(volumeIdentifier, '.') THEN split_part(volumeIdentifier, '.', 1) END AS namespace,
+           count(*) AS c
+    FROM documents GROUP BY ALL
+), spread AS (
+    SELECT title, pubDate, enumerationChronology, count(*) AS namespaces
+    FROM per GROUP BY title, pubDate, enumerationChronology
+)
+SELECT p.namespace, sum(p.c) AS volumes,
+       sum(CASE WHEN s.namespaces > 1 THEN p.c ELSE 0 END) AS shared,
+       sum(CASE WHEN s.namespaces > 1 THEN p.c ELSE 0 END)::DOUBLE / sum(p.c) AS share
+FROM per p JOIN spread s
+  ON p.title IS NOT DISTINCT FROM s.title
+ AND p.pubDate IS NOT DISTINCT FROM s.pubDate
+ AND p.enumerationChronology IS NOT DISTINCT FROM s.enumerationChronology
+GROUP BY p.namespace
+"""
+
 def cross_namespace_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per contributor namespace, how many of its volumes have a duplicate held by another namespace."""
     return stats.cross_namespace_duplicates(match_documents(spark, folder))

@@ -43,6 +43,8 @@ CASES = [
     (from_tables.catalog_coverage, from_tables.CATALOG_COVERAGE_SQL),
     (from_tables.cross_catalog_matches, from_tables.CROSS_CATALOG_MATCHES_SQL),
     (from_tables.store_catalog_diff, from_tables.STORE_CATALOG_DIFF_SQL),
+    (from_tables.multivolume_sets, from_tables.MULTIVOLUME_SETS_SQL),
+    (from_tables.cross_namespace_duplicates, from_tables.CROSS_NAMESPACE_DUPLICATES_SQL),
 ]
 
 
