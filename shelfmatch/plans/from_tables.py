@@ -314,6 +314,41 @@ def isbn_groups(spark: SparkSession, folder: str) -> DataFrame:
     return grouping.groups_by_keys(per_isbn, "volumeIdentifier", ["isbn"])
 
 
+# Equivalent SQL (DuckDB dialect) of the pairtree path of an ID, shared by the SQL of
+# the path queries: reads ids_in(k, value) and gives id_paths(k, value, path), the
+# path null for an invalid ID.  Bytes outside 0x21-0x7E and the reserved characters
+# are written as a caret and two lowercase hex digits.
+_PAIRTREE_STEPS_SQL = r"""
+, split_ids AS (
+    SELECT k, value, regexp_full_match(value, '[^./]+\.[^\r\n]+') AS valid,
+           split_part(value, '.', 1) AS namespace, substr(value, strpos(value, '.') + 1) AS local_id
+    FROM ids_in
+), cleaned AS (
+    SELECT k, value, valid, namespace,
+           translate(array_to_string(list_transform(regexp_extract_all(hex(encode(local_id)), '..'), lambda h:
+               CASE WHEN ('0x' || h)::INTEGER BETWEEN 33 AND 126
+                         AND chr(('0x' || h)::INTEGER) NOT IN ('"', '*', '+', ',', '<', '=', '>', '?', '\', '^', '|')
+                    THEN chr(('0x' || h)::INTEGER) ELSE '^' || lower(h) END), ''), '/:.', '=+,') AS clean
+    FROM split_ids
+), id_paths AS (
+    SELECT k, value,
+           CASE WHEN valid THEN namespace || '/pairtree_root/' || array_to_string(regexp_extract_all(clean, '..?'), '/')
+                                || '/' || clean || '/' || clean || '.json' END AS path
+    FROM cleaned
+)
+"""
+
+
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: documents stored away from the path of their own ID.
+MISFILED_DOCUMENTS_SQL = (
+    _PARSED_DOCUMENTS_SQL
+    + ", ids_in AS (SELECT path AS k, volumeIdentifier AS value FROM documents)"
+    + _PAIRTREE_STEPS_SQL
+    + """
+SELECT k AS path, value AS volumeIdentifier, path AS expected_path FROM id_paths WHERE path IS NULL OR path <> k
+"""
+)
+
 def misfiled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Stored documents whose own ID is invalid or belongs at another path."""
     docs = _docs(spark, folder, ("volumeIdentifier",))
@@ -349,6 +384,11 @@ def id_validate(spark: SparkSession, folder: str) -> DataFrame:
     return manifest_src.id_validate(_manifest(spark, folder))
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: the pairtree path of every valid manifest ID.
+PATH_RESOLVE_SQL = "WITH ids_in AS (SELECT line_no AS k, value FROM manifest_lines)" + _PAIRTREE_STEPS_SQL + """
+SELECT k AS line_no, value AS id, path FROM id_paths WHERE path IS NOT NULL
+"""
+
 def path_resolve(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid manifest line with the relative path of its metadata file."""
     return manifest_src.path_resolve(_manifest(spark, folder))

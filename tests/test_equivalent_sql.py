@@ -45,6 +45,8 @@ CASES = [
     (from_tables.store_catalog_diff, from_tables.STORE_CATALOG_DIFF_SQL),
     (from_tables.multivolume_sets, from_tables.MULTIVOLUME_SETS_SQL),
     (from_tables.cross_namespace_duplicates, from_tables.CROSS_NAMESPACE_DUPLICATES_SQL),
+    (from_tables.path_resolve, from_tables.PATH_RESOLVE_SQL),
+    (from_tables.misfiled_documents, from_tables.MISFILED_DOCUMENTS_SQL),
 ]
 
 
