@@ -394,6 +394,13 @@ def path_resolve(spark: SparkSession, folder: str) -> DataFrame:
     return manifest_src.path_resolve(_manifest(spark, folder))
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: each valid manifest line with the stored document at its path.
+DOCUMENT_LOOKUP_SQL = "WITH ids_in AS (SELECT line_no AS k, value FROM manifest_lines)" + _PAIRTREE_STEPS_SQL + """
+SELECT i.k AS line_no, i.value AS id, i.path, d.path IS NOT NULL AS found, d.content
+FROM id_paths i LEFT JOIN volume_docs d ON d.path = i.path
+WHERE i.path IS NOT NULL
+"""
+
 def document_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid manifest line matched to the stored document at its path."""
     return store_src.document_lookup(_manifest(spark, folder), _store(spark, folder))
@@ -405,11 +412,46 @@ def manifest_lines_classified(spark: SparkSession, folder: str, fields=MATCH_FIE
     return resolution.classify_lines_from_store(resolved, _store(spark, folder), fields)
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: failing manifest lines at their first failing step.
+ERROR_CAPTURE_SQL = (
+    _PARSED_DOCUMENTS_SQL
+    + ", ids_in AS (SELECT line_no AS k, value FROM manifest_lines)"
+    + _PAIRTREE_STEPS_SQL
+    + """
+, outcomes AS (
+    SELECT i.k AS line_no, i.value, i.path,
+           CASE WHEN i.path IS NULL THEN 'id' WHEN c.path IS NULL OR c.raw IS NULL THEN 'fetch'
+                WHEN d.path IS NULL THEN 'parse' END AS stage,
+           CASE WHEN i.path IS NULL THEN 'not a valid volume ID (<namespace>.<local id>)'
+                WHEN c.path IS NULL THEN 'no document at this path'
+                WHEN c.raw IS NULL THEN 'document bytes are not valid UTF-8'
+                WHEN d.path IS NULL THEN 'document is not a JSON object with a volumeIdentifier' END AS error
+    FROM id_paths i LEFT JOIN candidate c ON c.path = i.path LEFT JOIN documents d ON d.path = i.path
+)
+SELECT line_no, stage, CASE WHEN stage = 'id' THEN value ELSE path END AS input, error
+FROM outcomes WHERE stage IS NOT NULL
+"""
+)
+
 def error_capture(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest lines that fail, at their first failing step."""
     return resolution.error_capture(_manifest(spark, folder), _store(spark, folder))
 
 
+# Equivalent SQL (DuckDB dialect), used by the tests to check this query: every manifest line with its outcome.
+MANIFEST_RECONCILIATION_SQL = (
+    _PARSED_DOCUMENTS_SQL
+    + ", ids_in AS (SELECT line_no AS k, value FROM manifest_lines)"
+    + _PAIRTREE_STEPS_SQL
+    + """
+SELECT i.k AS line_no,
+       CASE WHEN i.path IS NULL THEN 'id' WHEN c.path IS NULL OR c.raw IS NULL THEN 'fetch'
+            WHEN d.path IS NULL THEN 'parse' ELSE 'grouped' END AS status,
+       d.volumeIdentifier
+FROM id_paths i LEFT JOIN candidate c ON c.path = i.path LEFT JOIN documents d ON d.path = i.path
+"""
+)
+
 def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every manifest line with its outcome."""
     return resolution.manifest_reconciliation(manifest_lines_classified(spark, folder, ("volumeIdentifier",)))

@@ -47,6 +47,9 @@ CASES = [
     (from_tables.cross_namespace_duplicates, from_tables.CROSS_NAMESPACE_DUPLICATES_SQL),
     (from_tables.path_resolve, from_tables.PATH_RESOLVE_SQL),
     (from_tables.misfiled_documents, from_tables.MISFILED_DOCUMENTS_SQL),
+    (from_tables.document_lookup, from_tables.DOCUMENT_LOOKUP_SQL),
+    (from_tables.error_capture, from_tables.ERROR_CAPTURE_SQL),
+    (from_tables.manifest_reconciliation, from_tables.MANIFEST_RECONCILIATION_SQL),
 ]
 
 
