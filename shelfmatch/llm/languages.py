@@ -58,8 +58,8 @@ class TrigramModel:
     table: np.ndarray
     usual: float
 
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The mean log-probability of each text's trigrams by language, and the number of trigrams."""
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The mean log-probability of each text's trigrams by language, their number, and whether it has letters."""
         data, offsets = words.text_buffer(texts)
         sums = np.zeros((len(texts), len(self.languages)))
         counts = np.zeros(len(texts), np.int64)
@@ -68,7 +68,10 @@ class TrigramModel:
             first = np.searchsorted(text, present)
             sums[present] += np.add.reduceat(self.table[codes], first, axis=0)
             counts[present] += np.diff(np.append(first, len(text)))
-        return sums / np.maximum(counts, 1)[:, None], counts
+        letters = counts > 0
+        for i in np.flatnonzero(~letters):
+            letters[i] = _LETTERS[data[offsets[i] : offsets[i + 1]]].any()
+        return sums / np.maximum(counts, 1)[:, None], counts, letters
 
 
 def _letters() -> np.ndarray:
@@ -143,9 +146,9 @@ def _scores(model: TrigramModel, markup: bool):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.array([visible_text(t) for t in batch.column(1).to_pylist()], pa.large_string()) if markup else batch.column(1)
-            means, counts = model.score(texts)
+            means, counts, letters = model.score(texts)
             margin = UNKNOWN_MARGIN + SHORT_TEXT_MARGIN / np.sqrt(np.maximum(counts, 1))
-            known = (counts > 0) & (means.max(1) >= model.usual - margin)
+            known = letters & (means.max(1) >= model.usual - margin)
             weight = np.minimum(counts / 3, MOST_EVIDENCE) * known
             columns = [batch.column(0), pa.array(list(means * weight[:, None]), pa.list_(pa.float64())), pa.array(known)]
             yield pa.RecordBatch.from_arrays(columns, ["row", "scores", "known"])
