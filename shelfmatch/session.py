@@ -3,15 +3,16 @@
 Jobs that write intermediate or output folders without being given a path
 (the ready-made table queries, streaming checkpoints) put them under the
 session's checkpoint directory, which on a cluster names a shared folder
-(``spark.checkpoint.dir``; without it, a folder in the warehouse directory).
-Nothing is written to executor-local temporary folders.
+(``spark.checkpoint.dir``).  Nothing is written to executor-local temporary
+folders.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings these jobs are designed for: adaptive execution (partition
 # coalescing and skew-join splitting, so a hot match key's partition of a
@@ -45,10 +46,9 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up on first use.
 
-    ``spark.checkpoint.dir`` is used when configured.  Otherwise a folder
-    inside the session's warehouse directory is used, since that also names
-    storage every executor reaches; an executor-local temporary folder never
-    is.
+    The folder comes from ``spark.checkpoint.dir``.  Only a session whose
+    executors run in this very process (a ``local`` master) gets a temporary
+    folder of its own when none is configured; on a cluster that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,10 +56,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach")
-        configured = f"{warehouse.rstrip('/')}/_shelfmatch_checkpoints"
+        if sc.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        configured = tempfile.mkdtemp(prefix="shelfmatch-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -67,3 +66,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, kind: str) -> str:
     """A new, not yet existing folder for one run, under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/shelfmatch-{kind}/{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written as Parquet to a new shared folder and read back.
+
+    This cuts lineage like a checkpoint, keeps columns apart, and lets Spark
+    choose joins by the true size.  The folder goes when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, kind)
+    df.write.parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
