@@ -75,16 +75,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether no node is both the source and the target of an edge.
+    """Whether every node has at most one edge to a smaller one, and no target has an edge of its own.
 
     Edges run from the larger node to the smaller, and every round keeps
-    the components unchanged; when no target has an edge of its own, the
-    edges form disjoint stars, each a whole component centred on its
-    smallest node, which is the fixed point of the rounds.
+    the components unchanged; the edges then form disjoint stars, each a
+    whole component centred on its smallest node, which is the fixed point
+    of the rounds.
     """
     targets = edges.select("dst").distinct()
-    sources = edges.select(F.col("src").alias("dst")).distinct()
-    return targets.join(sources, "dst", "left_semi").isEmpty()
+    sources = edges.groupBy(F.col("src").alias("dst")).agg(F.count(F.lit(1)).alias("n"))
+    chained = targets.join(sources, "dst", "left_semi")
+    return chained.unionByName(sources.where("n > 1").select("dst")).isEmpty()
 
 
 def component_edges(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:

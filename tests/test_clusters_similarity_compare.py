@@ -45,6 +45,13 @@ def test_components_of_a_long_chain(spark):
     assert all(out[f"n{i:04d}"] == ("n0000", n) for i in range(n))
 
 
+def test_a_node_joins_two_smaller_ones(spark):
+    """Nodes 1 and 2 meet only through node 3, which no other edge points to."""
+    nodes = spark.createDataFrame([(1,), (2,), (3,)], "node long")
+    edges = spark.createDataFrame([(3, 1), (3, 2)], "src long, dst long")
+    assert {tuple(r) for r in clusters.connected_components(spark, nodes, edges).collect()} == {(1, 1, 3), (2, 1, 3), (3, 1, 3)}
+
+
 def test_near_duplicate_titles_against_all_pairs(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     rows = arrow_rows(folder, "volume_docs", ["path", "content"])
