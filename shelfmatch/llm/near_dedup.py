@@ -11,10 +11,13 @@ How the work is spread:
 
 * Documents with equal shingle sets are one *class* from the start, so a crowd
   of copies is one row in everything that follows.
-* In a bucket of equal band values every class is first compared with a few
-  hubs.  Once those links have joined most of the bucket, only classes outside
-  its main component are compared with the others.  All pairs that share a
-  bucket and are not yet joined get compared, without listing the rest.
+* Every bucket of equal band values has a hub, the class that meets most others,
+  and the buckets of one hub make up its neighbourhood.  Each class is first
+  compared with its hubs.  Two classes linked to the same hub need no comparison
+  of their own, so only classes not linked to a hub are compared with the rest
+  of its neighbourhood.  That happens inside tasks of bounded size, which count
+  common shingles and return the links that join what they found; pairs are
+  never listed.
 * Only documents that share a bucket have their texts read again.
 """
 
@@ -28,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.llm import words
+from shelfmatch.llm.links import spanning_links
 from shelfmatch.operators.clusters import component_edges
 from shelfmatch.session import checkpoint_dir
 
@@ -35,8 +39,8 @@ from shelfmatch.session import checkpoint_dir
 # probability of 0.9999, one at 0.1 with a probability of 0.00003.
 BANDS, BAND_VALUES = 32, 6
 PERMUTATIONS = BANDS * BAND_VALUES // 2
-# Hubs that every class of a bucket is compared with in the first round.
-HUBS = 4
+# Most shingles of either side in one comparison task.
+BLOCK_SHINGLES = 1 << 21
 _SHINGLES_AT_ONCE = 2048
 
 _SKETCH = "id long, n_shingles long, set_key binary, bands array<long>"
@@ -121,40 +125,60 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold_percent: int) -> Dat
     return both.mapInArrow(_confirm(threshold_percent), "src long, dst long")
 
 
-def _hub_pairs(buckets: DataFrame) -> DataFrame:
-    """Every class of a bucket with each of the bucket's hubs: its smallest member under different orders."""
-    orders = [F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(1, HUBS)]
-    hubs = buckets.groupBy("bucket").agg(F.array_distinct(F.array(F.min("node"), *orders)).alias("hubs"))
-    return (
-        buckets.join(hubs, "bucket")
-        .select("node", F.explode("hubs").alias("hub"))
-        .where("node != hub")
-        .select(F.greatest("node", "hub").alias("src"), F.least("node", "hub").alias("dst"))
-        .distinct()
-    )
+def _neighbourhoods(buckets: DataFrame) -> DataFrame:
+    """Every class with each hub of its buckets, as ``(src, dst, n_shingles)``, hubs themselves left out."""
+    met = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("met"))
+    degrees = buckets.join(met, "bucket").groupBy("node").agg(F.sum("met").alias("degree"))
+    hubs = buckets.join(degrees, "node").groupBy("bucket").agg(F.max_by("node", F.struct("degree", "node")).alias("dst"))
+    near = buckets.join(hubs, "bucket").select(F.col("node").alias("src"), "dst", "n_shingles")
+    return near.where("src != dst").distinct()
 
 
-def _unjoined_pairs(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs of a bucket that lie in different components, one of them outside the bucket's main component."""
-    placed = buckets.join(links.select(F.col("src").alias("node"), "dst"), "node", "left").select(
-        "bucket", "node", F.coalesce("dst", "node").alias("component")
-    )
-    main = (
-        placed.groupBy("bucket", "component")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("bucket")
-        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
-        .where("parts > 1")
-        .drop("parts")
-    )
-    split = placed.join(main, "bucket")
-    outside = split.where("component != main").select("bucket", F.col("node").alias("a"), F.col("component").alias("part"))
-    return (
-        outside.join(split, "bucket")
-        .where("part != component")
-        .select(F.greatest("a", "node").alias("src"), F.least("a", "node").alias("dst"))
-        .distinct()
+def _blocks(near: DataFrame, linked: DataFrame, sets: DataFrame) -> DataFrame:
+    """Neighbourhoods with classes not linked to the hub: those classes as queries, all classes as stored rows."""
+    status = near.join(linked.withColumn("linked", F.lit(True)), ["src", "dst"], "left").withColumn("query", F.col("linked").isNull())
+    parts = lambda n: F.ceil(n / BLOCK_SHINGLES).cast("int")
+    sizes = status.groupBy("dst").agg(
+        parts(F.sum("n_shingles")).alias("stored_parts"),
+        parts(F.sum(F.when(F.col("query"), F.col("n_shingles")))).alias("query_parts"),
+        F.count(F.lit(1)).alias("classes"),
     )
+    cut = status.join(sizes.where("classes > 1 and query_parts > 0"), "dst")
+    own = lambda n: F.pmod(F.xxhash64("src"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    stored = cut.withColumn("query", F.lit(False)).withColumn("stored_part", own("stored_parts")).withColumn("query_part", every("query_parts"))
+    asked = cut.where("query").withColumn("query_part", own("query_parts")).withColumn("stored_part", every("stored_parts"))
+    both = stored.unionByName(asked).select("dst", "stored_part", "query_part", "query", F.col("src").alias("node"))
+    return both.join(sets, "node").select("dst", "stored_part", "query_part", "query", "node", "shingles")
+
+
+def _compare(threshold_percent: int):
+    """Links of a block: common shingles are counted for one query and all stored sets at a time."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        asked, nodes = block.column("query").to_numpy(), block.column("node").to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in block.column("shingles")]
+        stored = np.flatnonzero(~asked)
+        sizes = np.array([len(sets[i]) for i in stored], np.int64)
+        left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        if len(stored):
+            values = np.concatenate([sets[i] for i in stored])
+            order = np.argsort(values)
+            values, owners = values[order], np.repeat(np.arange(len(stored)), sizes)[order]
+            for i in np.flatnonzero(asked):
+                first = np.searchsorted(values, sets[i], "left")
+                found = np.searchsorted(values, sets[i], "right") - first
+                at = np.repeat(first - (np.cumsum(found) - found), found) + np.arange(int(found.sum()))
+                common = np.bincount(owners[at], minlength=len(stored))
+                linked = 100 * common >= threshold_percent * (len(sets[i]) + sizes - common)
+                others = nodes[stored[linked]]
+                others = others[others != nodes[i]]
+                left.append(np.full(len(others), nodes[i]))
+                right.append(others)
+        src, dst = spanning_links(np.concatenate(left), np.concatenate(right))
+        return pa.table({"src": src, "dst": dst})
+
+    return compare
 
 
 def near_duplicates(
@@ -172,18 +196,21 @@ def near_duplicates(
     checkpoint_dir(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = texts.mapInArrow(_sketches(shingle_words), _SKETCH).checkpoint()
-    classes = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
-    exploded = classes.select("node", F.explode("bands").alias("bucket"))
+    classes = sketches.where("set_key is not null").groupBy("set_key").agg(
+        F.min("id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
+    )
+    exploded = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = exploded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     buckets = exploded.join(shared, "bucket").checkpoint()
 
     involved = buckets.select(F.col("node").alias("id")).distinct()
     sets = texts.join(involved, "id", "left_semi").mapInArrow(_shingle_sets(shingle_words), "node long, shingles binary")
     sets = sets.dropDuplicates(["node"]).checkpoint()
-    first = _confirmed(_hub_pairs(buckets), sets, threshold_percent).checkpoint()
-    links = component_edges(spark, first)
-    second = _confirmed(_unjoined_pairs(buckets, links), sets, threshold_percent)
-    links = component_edges(spark, links.unionByName(second))
+    near = _neighbourhoods(buckets).checkpoint()
+    linked = _confirmed(near.select("src", "dst"), sets, threshold_percent).checkpoint()
+    blocks = _blocks(near, linked, sets).groupBy("dst", "stored_part", "query_part")
+    rest = blocks.applyInArrow(_compare(threshold_percent), "src long, dst long")
+    links = component_edges(spark, linked.unionByName(rest))
 
     members = classes.select("set_key", "node").join(links.withColumnRenamed("src", "node"), "node", "left")
     found = sketches.select("id", "n_shingles", "set_key").join(

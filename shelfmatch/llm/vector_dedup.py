@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmatch.llm.links import spanning_links
 from shelfmatch.operators.clusters import component_edges
 from shelfmatch.session import checkpoint_dir
 
@@ -127,22 +128,6 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(3), pa.array(away)], ["id", "first", "away"])
 
 
-def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links from every node to the smallest one it reaches through the given links."""
-    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    a, b = ends[: len(left)], ends[len(left) :]
-    label = np.arange(len(nodes))
-    while True:
-        before = label.copy()
-        low = np.minimum(label[a], label[b])
-        np.minimum.at(label, a, low)
-        np.minimum.at(label, b, low)
-        label = label[label]
-        if (label == before).all():
-            moved = label != np.arange(len(nodes))
-            return nodes[moved], nodes[label[moved]]
-
-
 _FOUND = "src long, dst long, n long, open boolean"
 
 
