@@ -111,7 +111,7 @@ def _seeded(bitmap):
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(bitmap.value, bitorder="little").view(bool)
-        for batch in batches:
+        for batch in words.small_batches(batches):
             ids, stretches, seeds = [], [], []
             for doc, tokens in zip(batch.column(0).to_pylist(), words.text_words(batch.column(1)), strict=True):
                 if len(tokens) < SEED_WORDS:

@@ -103,7 +103,7 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarra
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in words.small_batches(batches):
         languages = np.array(batch.column(0).to_pylist(), object)
         data, offsets = words.text_buffer(batch.column(1))
         for codes, text in _trigrams(data, offsets):
@@ -144,7 +144,7 @@ def visible_text(page: str | None) -> str:
 
 def _scores(model: TrigramModel, markup: bool):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in words.small_batches(batches):
             texts = pa.array([visible_text(t) for t in batch.column(1).to_pylist()], pa.large_string()) if markup else batch.column(1)
             means, counts, letters = model.score(texts)
             margin = UNKNOWN_MARGIN + SHORT_TEXT_MARGIN / np.sqrt(np.maximum(counts, 1))

@@ -74,7 +74,7 @@ def _set_key(shingles: np.ndarray) -> bytes:
 def _sketches(shingle_words: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         multipliers = _multipliers()
-        for batch in batches:
+        for batch in words.small_batches(batches):
             counts, keys, bands = [], [], []
             for hashes in words.text_words(batch.column(1)):
                 shingles = np.unique(words.shingle_hashes(hashes, shingle_words))
@@ -91,7 +91,7 @@ def _sketches(shingle_words: int):
 
 def _shingle_sets(shingle_words: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in words.small_batches(batches):
             found = [np.unique(words.shingle_hashes(h, shingle_words)).tobytes() for h in words.text_words(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.large_binary())], ["node", "shingles"])
 

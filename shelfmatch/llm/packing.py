@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfmatch.llm.word_table import WordTable
+from shelfmatch.llm.words import small_batches
 from shelfmatch.session import checkpoint_dir
 
 SEQUENCE_TOKENS = 2048
@@ -64,7 +65,7 @@ def _tokenized(tokenizer_path: str, end_id: int, width: str):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(word_encoder(Tokenizer.from_file(tokenizer_path)), np.dtype(width), stops_apart=True)
         part, before = TaskContext.get().partitionId(), {}
-        for batch in batches:
+        for batch in small_batches(batches, text=2):
             values, offsets = table.encode(batch.column(2))
             values = np.insert(values, offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.llm.word_table import WordTable
+from shelfmatch.llm.words import small_batches
 
 WORD_START = "▁"
 _UNKNOWN_PENALTY = 10.0
@@ -104,7 +105,7 @@ class PieceCounter:
 def _counts(vocabulary_path: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(PieceCounter(load_vocabulary(vocabulary_path)).count_words)
-        for batch in batches:
+        for batch in small_batches(batches):
             values, offsets = table.encode(batch.column(1))
             total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
             columns = [batch.column(0), pa.array(np.diff(offsets)), pa.array(total[offsets[1:]] - total[offsets[:-1]])]

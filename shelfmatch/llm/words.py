@@ -8,7 +8,7 @@ All hashes are 64 bits wide and the same in every process.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +53,20 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _tables["up"][:n], _tables["down"][:n]
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], text: int = 1, most_bytes: int = 4 * CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose text column holds few bytes; a longer text comes alone.
+
+    ``text`` is the number of the column.  Arrays that grow with a batch's words stay small this way.
+    """
+    for batch in batches:
+        _, offsets = text_buffer(batch.column(text))
+        start = 0
+        while start < len(batch):
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most_bytes, "right")) - 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and the ``n + 1`` offsets of its texts; nulls count as empty."""
     texts = texts.fill_null("").cast(pa.large_string())
