@@ -42,7 +42,8 @@ KNOT_RADIUS = 0.02
 # Most rows of either side in one comparison task.
 BLOCK_ROWS = 4096
 _QUERIES_AT_ONCE = 128
-_SLACK = 1e-6
+# Covers the rounding of table lookups in single precision.
+_SLACK = 1e-4
 
 
 def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -91,12 +92,12 @@ class Quantiser:
 
     def distances(self, queries: np.ndarray, number: int, codes: np.ndarray) -> np.ndarray:
         """Distance of every query to every code of one list, by table lookups."""
-        total = np.zeros((len(queries), len(codes)))
+        total = np.zeros((len(codes), len(queries)), np.float32)
         parts = np.array_split(queries - self.centres[number], SUBSPACES, axis=1)
         for part, book, code in zip(parts, self.books, codes.T, strict=True):
-            table = ((part[:, None, :] - book[None]) ** 2).sum(2)
-            total += table[:, code]
-        return np.sqrt(total)
+            table = (book**2).sum(1)[:, None] - 2 * book @ part.T + (part**2).sum(1)
+            total += table.astype(np.float32)[code]
+        return np.sqrt(np.maximum(total, 0)).T
 
 
 def _unit(column: pa.Array) -> np.ndarray:
