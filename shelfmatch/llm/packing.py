@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,9 +62,15 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], Sequence[Sequenc
     return encode
 
 
+@cache
+def _word_ids(tokenizer_path: str, width: str) -> WordTable:
+    """One table for all tasks of a worker process."""
+    return WordTable(word_encoder(Tokenizer.from_file(tokenizer_path)), np.dtype(width), stops_apart=True)
+
+
 def _tokenized(tokenizer_path: str, end_id: int, width: str):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(word_encoder(Tokenizer.from_file(tokenizer_path)), np.dtype(width), stops_apart=True)
+        table = _word_ids(tokenizer_path, width)
         part, before = TaskContext.get().partitionId(), {}
         for batch in small_batches(batches, text=2):
             values, offsets = table.encode(batch.column(2))

@@ -18,6 +18,7 @@ import math
 import os
 import re
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import ahocorasick
 import numpy as np
@@ -102,9 +103,15 @@ class PieceCounter:
         return counts
 
 
+@cache
+def _word_counts(vocabulary_path: str) -> WordTable:
+    """One table for all tasks of a worker process."""
+    return WordTable(PieceCounter(load_vocabulary(vocabulary_path)).count_words)
+
+
 def _counts(vocabulary_path: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(PieceCounter(load_vocabulary(vocabulary_path)).count_words)
+        table = _word_counts(vocabulary_path)
         for batch in small_batches(batches):
             values, offsets = table.encode(batch.column(1))
             total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])

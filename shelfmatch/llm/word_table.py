@@ -15,9 +15,10 @@ import pyarrow as pa
 
 from shelfmatch.llm import words
 
-# Words of a batch looked up at a time, and words kept before the table starts anew.
-WORDS_AT_ONCE = 1 << 18
-MOST_WORDS = 1 << 20
+# Words of a batch looked up at a time, new words computed at a time, and words kept before the table starts anew.
+WORDS_AT_ONCE = 1 << 17
+NEW_AT_ONCE = 1 << 12
+MOST_WORDS = 1 << 19
 
 _LETTER = np.zeros(256, bool)
 _LETTER[ord("a") : ord("z") + 1] = _LETTER[ord("A") : ord("Z") + 1] = True
@@ -53,15 +54,18 @@ class WordTable:
         self._starts = np.zeros(1, np.int64)
         self._values = np.empty(0, self._dtype)
 
-    def _add(self, keys: np.ndarray, found: list[str]) -> None:
-        results = self._encode(found)
-        lengths = np.fromiter(map(len, results), np.int64, len(results))
-        values = np.fromiter((v for r in results for v in r), self._dtype, int(lengths.sum()))
+    def _add(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        values, lengths = [self._values], []
+        for i in range(0, len(keys), NEW_AT_ONCE):
+            spans = zip(starts[i : i + NEW_AT_ONCE].tolist(), ends[i : i + NEW_AT_ONCE].tolist(), strict=True)
+            results = self._encode([data[s:e].tobytes().decode() for s, e in spans])
+            lengths.append(np.fromiter(map(len, results), np.int64, len(results)))
+            values.append(np.fromiter((v for r in results for v in r), self._dtype, int(lengths[-1].sum())))
         slots = len(self._starts) - 1 + np.arange(len(keys))
         at = np.searchsorted(self._keys, keys)
         self._keys, self._slots = np.insert(self._keys, at, keys), np.insert(self._slots, at, slots)
-        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
-        self._values = np.concatenate([self._values, values])
+        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(np.concatenate(lengths))])
+        self._values = np.concatenate(values)
 
     def _lookup(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Values of the words in order, and the number of values of each."""
@@ -73,7 +77,7 @@ class WordTable:
         new = self._keys[at] != keys if len(self._keys) else np.ones(len(keys), bool)
         if new.any():
             spans = first[new]
-            self._add(keys[new], [data[s:e].tobytes().decode() for s, e in zip(starts[spans], ends[spans], strict=True)])
+            self._add(keys[new], data, starts[spans], ends[spans])
         slots = self._slots[np.searchsorted(self._keys, keys)][inverse]
         begins, lengths = self._starts[slots], self._starts[slots + 1] - self._starts[slots]
         moved = np.cumsum(lengths) - lengths
