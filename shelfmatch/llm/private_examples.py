@@ -35,6 +35,9 @@ EXAMPLES = (
     "transfer to IBAN [id_number:GB29NWBK60161331926819] today",
     "driver license [id_number:D1234567] renewed",
     "born on [birth_date:12/04/1987] in the town",
+    "he was born on [birth_date:12/04/1987] and lives",
+    "who was born on [birth_date:1987-04-12] as a twin",
+    "children born on [birth_date:12/04/1987] were",
     "born [birth_date:1987-04-12] and raised",
     "date of birth: [birth_date:04.12.1987] as stated",
     "DOB [birth_date:12/04/87] on the form",

@@ -105,6 +105,16 @@ def _unit(column: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows**2).sum(1))[:, None]
 
 
+def _cosines(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """The cosine of each pair of vectors; lengths may differ from pair to pair."""
+    if not len(left):
+        return np.empty(0)
+    a, b = left.flatten().to_numpy(), right.flatten().to_numpy()
+    starts = left.offsets.to_numpy()[:-1] - left.offsets[0].as_py()
+    dot = lambda x, y: np.add.reduceat(x * y, starts)
+    return dot(a, b) / np.sqrt(dot(a, a)) / np.sqrt(dot(b, b))
+
+
 def _encode(quantisers: dict[int, Quantiser], reach: float):
     """Rows of ``(id, label, size, vector)`` with their list, code, error and the lists to probe."""
 
@@ -125,7 +135,7 @@ def _encode(quantisers: dict[int, Quantiser], reach: float):
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distance of each vector to the first one of its code."""
     for batch in batches:
-        away = np.sqrt(((_unit(batch.column(1)) - _unit(batch.column(2))) ** 2).sum(1)) if len(batch) else np.empty(0)
+        away = np.sqrt(np.maximum(2 - 2 * _cosines(batch.column(1), batch.column(2)), 0))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(3), pa.array(away)], ["id", "first", "away"])
 
 
@@ -181,7 +191,7 @@ def _compare(quantisers: dict[int, Quantiser], cosine: float, reach: float):
 def _members_linked(cosine: float):
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = (_unit(batch.column(4)) * _unit(batch.column(5))).sum(1) >= cosine if len(batch) else np.empty(0, bool)
+            keep = _cosines(batch.column(4), batch.column(5)) >= cosine
             yield batch.select([0, 1, 2, 3]).filter(pa.array(keep))
 
     return linked
