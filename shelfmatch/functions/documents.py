@@ -72,6 +72,10 @@ MATCH_KEYS = ("title", "pubDate", "enumerationChronology")
 MATCH_FIELDS = ("volumeIdentifier", "title", "names", "pubDate", "enumerationChronology")
 
 
+# Quotes and numbers must be those of JSON itself.
+_STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def document_schema(fields: Iterable[str]) -> T.StructType:
     """A narrow parse schema holding only ``fields`` (plus the volume ID).
 
@@ -82,7 +86,8 @@ def document_schema(fields: Iterable[str]) -> T.StructType:
     unknown = [f for f in wanted if f not in FULL_DOCUMENT_FIELDS]
     if unknown:
         raise ValueError(f"not document fields: {unknown}")
-    return T.StructType([T.StructField(f, FULL_DOCUMENT_FIELDS[f]) for f in wanted])
+    types = FULL_DOCUMENT_FIELDS | {"volumeIdentifier": T.VariantType()}
+    return T.StructType([T.StructField(f, types[f]) for f in wanted])
 
 
 def decoded_text(content: Column) -> Column:
@@ -101,8 +106,13 @@ def strip_byte_order_mark(text: Column) -> Column:
 
 
 def parsed_document(text: Column, fields: Iterable[str]) -> Column:
-    """The struct of ``fields`` parsed from a JSON document ``text``."""
-    return F.from_json(text, document_schema(fields), {"mode": "PERMISSIVE"})
+    """The struct of ``fields`` parsed from a JSON document ``text``; see ``volume_id`` for the ID."""
+    return F.from_json(text, document_schema(fields), _STRICT_JSON)
+
+
+def volume_id(parsed: Column) -> Column:
+    """The parsed ``volumeIdentifier`` when the document gives it as text, else null."""
+    return F.when(F.schema_of_variant(parsed) == "STRING", F.try_variant_get(parsed, "$", "string"))
 
 
 def date_created(raw: Column) -> Column:

@@ -21,7 +21,7 @@ from shelfmatch.sources import store as store_src
 from shelfmatch.sources.tables import CATALOG_RECORDS, DOC_UPDATES, MANIFEST_LINES, VOLUME_DOCS, read_table
 
 # The instant store_as_of rebuilds the store at.
-AS_OF_INSTANT = "2023-06-30 00:00:00"
+AS_OF_INSTANT = "2023-06-30 00:00:00+00:00"
 
 
 def _store(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,10 @@ a manifest ID is the row at the ID's pairtree path.  The store is kept
 current by merging a change feed ``(path, op, modified, content)`` where
 ``op`` is ``upsert`` or ``delete``.
 
-Merging is a per-path maximum over versions ordered by (modified, delete
-before upsert, content bytes).  That order is total, so the merge is
-commutative, associative and idempotent: late, repeated or reordered
-change rows give the same store, and one partially-aggregated shuffle on
-``path`` does the whole merge.
+The winner of a path is its greatest version by (modified, delete before
+upsert, content bytes).  That order is total, so the merge is commutative,
+associative and idempotent: late, repeated or reordered change rows give the
+same store.
 """
 
 from __future__ import annotations
@@ -45,12 +44,6 @@ def document_lookup(manifest: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def store_versions(store: DataFrame, updates: DataFrame) -> DataFrame:
-    """Stored rows as upserts at their modified time, plus every change row."""
-    current = store.select("path", F.lit(OP_UPSERT).alias("op"), "modified", "content")
-    return current.unionByName(updates.select("path", "op", "modified", "content"))
-
-
 def _version() -> Column:
     """A version's rank: later modified first, then delete over upsert, then greater content bytes."""
     return F.struct(
@@ -78,19 +71,30 @@ def winning_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """Per path, the winning version if it is an upsert: ``(path, modified, content)``."""
-    winners = winning_versions(versions)
-    return winners.where(F.col("op") == F.lit(OP_UPSERT)).select("path", "modified", "content")
-
-
 def store_upsert(store: DataFrame, updates: DataFrame) -> DataFrame:
-    """The store after the change feed: newest version per path, deletions removed."""
-    return latest_versions(store_versions(store, updates))
+    """The store after the change feed: newest version per path, deletions removed.
+
+    The feed is reduced to one winner per path first.  Each stored row is then
+    compared with the winner of its path, and winners of new paths are added.
+    Stored paths are unique, so stored content is never sorted or aggregated,
+    and Spark can send a small feed to the store instead of moving the store.
+    """
+    winners = winning_versions(updates)
+    change = F.struct("modified", (F.col("op") == F.lit(OP_DELETE)).alias("is_delete"), "content")
+    joined = store.select("path", "modified", "content").join(winners.select("path", change.alias("change")), "path", "left")
+    stored = F.struct("modified", F.lit(False).alias("is_delete"), "content")
+    changed = F.coalesce(F.col("change") > stored, F.lit(False))
+    newest = lambda field: F.when(changed, F.col(f"change.{field}")).otherwise(F.col(field)).alias(field)
+    kept = joined.where(~(changed & F.col("change.is_delete"))).select("path", newest("modified"), newest("content"))
+    added = winners.where(F.col("op") == F.lit(OP_UPSERT)).join(store.select("path"), "path", "left_anti")
+    return kept.unionByName(added.select("path", "modified", "content"))
 
 
 def store_as_of(store: DataFrame, updates: DataFrame, instant: dt.datetime | str) -> DataFrame:
-    """The store as it stood at ``instant``: only versions modified at or before it count."""
+    """The store as it stood at ``instant``: only versions modified at or before it count.
+
+    A text must carry its offset, as in ``2023-06-30 00:00:00+00:00``; without one it means the session's time zone.
+    """
     at = F.lit(instant).cast("timestamp") if isinstance(instant, str) else F.lit(instant)
-    versions = store_versions(store, updates).where(F.col("modified") <= at)
-    return latest_versions(versions)
+    until = F.col("modified") <= at
+    return store_upsert(store.where(until), updates.where(until))

@@ -16,7 +16,6 @@ feed; ``compact_store`` folds it into a new store table when wanted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmatch.plans import sinks
@@ -61,11 +60,10 @@ def start_change_stream(updates: DataFrame, state: str, available_now: bool = Tr
 
 def current_store(spark: SparkSession, store: DataFrame, state: str) -> DataFrame:
     """The store with every logged change applied: ``(path, modified, content)``."""
-    versions = store.select("path", F.lit(store_src.OP_UPSERT).alias("op"), "modified", "content")
-    if sinks.child_folders(spark, f"{state}/{CHANGES}"):
-        log = spark.read.parquet(f"{state}/{CHANGES}").select("path", "op", "modified", "content")
-        versions = versions.unionByName(log)
-    return store_src.latest_versions(versions)
+    if not sinks.child_folders(spark, f"{state}/{CHANGES}"):
+        return store.select("path", "modified", "content")
+    log = spark.read.parquet(f"{state}/{CHANGES}").select("path", "op", "modified", "content")
+    return store_src.store_upsert(store, log)
 
 
 def compact_store(spark: SparkSession, store: DataFrame, state: str, output: str) -> None:

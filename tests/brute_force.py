@@ -25,12 +25,16 @@ def decode(content: bytes | None) -> str | None:
     return text[1:] if text.startswith("\ufeff") else text
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def first_object(text: str | None) -> dict | None:
     """The first JSON value of the text when it is an object, else None."""
     if text is None:
         return None
     try:
-        value, _ = json.JSONDecoder().raw_decode(text.lstrip(" \t\r\n"))
+        value, _ = json.JSONDecoder(parse_constant=_no_constant).raw_decode(text.lstrip(" \t\r\n"))
     except ValueError:
         return None
     return value if isinstance(value, dict) else None
@@ -53,7 +57,7 @@ def as_text_array(value):
 def document(content: bytes | None, fields=("volumeIdentifier", *MATCH_KEYS)) -> dict | None:
     """The parsed text fields of a usable document, or None when it is not usable."""
     obj = first_object(decode(content))
-    if obj is None or as_text(obj.get("volumeIdentifier")) is None:
+    if obj is None or not isinstance(obj.get("volumeIdentifier"), str):
         return None
     out = {}
     for f in fields:

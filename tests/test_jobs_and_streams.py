@@ -87,7 +87,7 @@ def test_clean_run_writes_no_error_reports(spark, scratch):
     empty = spark.createDataFrame([], "line_no long, value string")
     out2 = f"{scratch}/empty"
     jobs.dedup_job(spark, empty, root, out2)
-    assert sinks.read_report(spark, out2).count() == 0 if os.listdir(out2) != ["_SUCCESS"] else True
+    assert not any(os.path.getsize(f"{out2}/{name}") for name in os.listdir(out2) if name.startswith("part-"))
 
 
 def test_manifest_text_keeps_lines_as_written(spark, scratch):
