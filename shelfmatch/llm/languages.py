@@ -47,7 +47,7 @@ UNKNOWN_MARGIN, SHORT_TEXT_MARGIN = 3.0, 12.0
 SUFFIX_LANGUAGES = {
     "at": "de", "au": "en", "ar": "es", "cl": "es", "co": "es", "de": "de", "es": "es",
     "fr": "fr", "ie": "en", "mx": "es", "nz": "en", "pe": "es", "uk": "en", "us": "en",
-}
+}
 
 
 @dataclass
