@@ -53,8 +53,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers and correct ``n_chars`` of the texts changed."""
-    masked = mask_private_data(docs.withColumn("_before", F.col("text")))
-    length = F.when(F.col("text") != F.col("_before"), F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    masked = mask_private_data(docs.withColumn("_length", F.length("text").cast("long")))
+    length = F.when(F.length("text") != F.col("_length"), F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", length).select(*docs.columns)
 
 

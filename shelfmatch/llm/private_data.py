@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.llm.number_tagger import OTHER, NumberTagger
+from shelfmatch.llm.words import small_batches
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -135,7 +136,7 @@ def _tagged_spans(texts: list[str], taken: list[list[Span]], tagger: NumberTagge
 
 def _find(tagger: NumberTagger):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             spans = [pattern_spans(t) for t in texts]
             _tagged_spans(texts, spans, tagger)
@@ -160,13 +161,14 @@ def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return texts.mapInArrow(_find(NumberTagger()), f"id long, {_SPANS}").withColumnRenamed("id", id_col)
 
 
-def _mask(tagger: NumberTagger):
-    @F.pandas_udf("string")
-    def mask(column):
-        texts = [t or "" for t in column]
-        spans = [pattern_spans(t) for t in texts]
-        _tagged_spans(texts, spans, tagger)
-        return column.where([not s for s in spans], [masked(t, s) for t, s in zip(texts, spans, strict=True)])
+def _mask(tagger: NumberTagger, column: int):
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, column):
+            texts = batch.column(column).to_pylist()
+            spans = [pattern_spans(t or "") for t in texts]
+            _tagged_spans([t or "" for t in texts], spans, tagger)
+            changed = [masked(t, s) if s else t for t, s in zip(texts, spans, strict=True)]
+            yield batch.set_column(column, batch.schema.field(column), pa.array(changed, batch.schema.field(column).type))
 
     return mask
 
@@ -183,7 +185,7 @@ def masked(text: str, spans: list[Span]) -> str:
 
 def mask_private_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text_col`` replaced by markers such as ``<EMAIL>``; other texts and nulls stay."""
-    return docs.withColumn(text_col, _mask(NumberTagger())(F.col(text_col).cast("string")))
+    return docs.mapInArrow(_mask(NumberTagger(), docs.columns.index(text_col)), docs.schema)
 
 
 def _listed(spans: Column) -> Column:
