@@ -57,7 +57,12 @@ def normalized_number(value: Column) -> Column:
 
 def distinct_numbers(oclc: Column) -> Column:
     """Each distinct valid number of one oclc text once, as an array (empty when none)."""
-    numbers = F.transform(F.coalesce(candidate_values(oclc), F.array().cast("array<string>")), normalized_number)
+    return distinct_valid(candidate_values(oclc))
+
+
+def distinct_valid(values: Column) -> Column:
+    """Each distinct valid number of an array of candidate values once (empty for a null array)."""
+    numbers = F.transform(F.coalesce(values, F.array().cast("array<string>")), normalized_number)
     return F.array_distinct(F.filter(numbers, lambda n: n.isNotNull()))
 
 

@@ -95,13 +95,13 @@ def metadata_parse_full(store: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(docs: DataFrame) -> DataFrame:
-    """Usable documents as typed records: path, volumeIdentifier, then the other fields."""
+def typed_records(docs: DataFrame, keep: Sequence[str] = ("path",)) -> DataFrame:
+    """Parsed documents as typed records: the ``keep`` columns, volumeIdentifier, then the other fields."""
     fields = ["volumeIdentifier"] + [f for f in FULL_DOCUMENT_FIELDS if f != "volumeIdentifier"]
     typed: list[Column] = [
         date_created(F.col(f)).alias(f) if f == "dateCreated" else F.col(f) for f in fields
     ]
-    return docs.select("path", *typed)
+    return docs.select(*keep, *typed)
 
 
 def full_metadata(store: DataFrame) -> DataFrame:

@@ -15,7 +15,19 @@ from pyspark.sql import functions as F
 from shelfmatch.functions.documents import MATCH_FIELDS, MATCH_KEYS
 from shelfmatch.functions.identifiers import id_path
 from shelfmatch.functions.text import tidy_key
-from shelfmatch.operators import clusters, compare, grouping, oclc, parsing, reports, resolution, similarity, stats
+from shelfmatch.operators import (
+    clusters,
+    compare,
+    grouping,
+    oclc,
+    parsing,
+    reports,
+    resolution,
+    similarity,
+    snapshots,
+    stats,
+    stored_numbers,
+)
 from shelfmatch.sources import manifest as manifest_src
 from shelfmatch.sources import store as store_src
 from shelfmatch.sources.tables import CATALOG_RECORDS, DOC_UPDATES, MANIFEST_LINES, VOLUME_DOCS, read_table
@@ -23,6 +35,9 @@ from shelfmatch.sources.tables import CATALOG_RECORDS, DOC_UPDATES, MANIFEST_LIN
 # The instant store_as_of rebuilds the store at.
 AS_OF_INSTANT = "2023-06-30 00:00:00+00:00"
 
+# The later instant that group_changes_between_snapshots compares with it.
+LATER_INSTANT = "2024-06-30 00:00:00+00:00"
+
 
 def _store(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, VOLUME_DOCS)
@@ -698,6 +713,33 @@ def oclc_error_capture(spark: SparkSession, folder: str) -> DataFrame:
     return oclc.oclc_errors(_records(spark, folder))
 
 
+def oclc_step_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalogue record without a candidate value and every value without a number."""
+    return oclc.oclc_step_errors(_records(spark, folder))
+
+
+def stored_number_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored volumes with their catalogue numbers and how many volumes share each."""
+    return stored_numbers.number_matches(_store(spark, folder))
+
+
+def group_number_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicate groups whose members carry contradicting catalogue numbers."""
+    return stored_numbers.group_number_conflicts(_store(spark, folder))
+
+
+def match_key_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The duplicates that every choice of match fields finds in the store."""
+    return stats.match_key_comparison(_docs(spark, folder))
+
+
+def group_changes_between_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicate groups that split, merged or changed representative between two past states of the store."""
+    before = store_as_of(spark, folder)
+    after = store_src.store_as_of(_store(spark, folder), _updates(spark, folder), LATER_INSTANT)
+    return snapshots.group_changes(before, after)
+
+
 # Equivalent SQL (DuckDB dialect), used by the tests to check this query: number-less records grouped by title and date.
 GROUPS_WITHOUT_OCLC_SQL = """
 SELECT title, pubDate, list_sort(list(volumeIdentifier)) AS ids, count(*) AS n

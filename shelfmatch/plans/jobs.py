@@ -4,8 +4,8 @@ Every job follows the same shape:
 
 1. fail at once if the output folder exists;
 2. build one DataFrame that follows every input row to its outcome, and
-   persist it, because the report and the error reports are separate writes
-   (separate actions) that must not fetch and parse the documents again;
+   keep its small rows, because the report and the error reports are separate
+   writes (separate actions) that must not fetch and parse the documents again;
 3. write the report and the non-empty error reports into a hidden staging
    folder, then rename it to the output folder (see ``sinks``).
 
@@ -21,13 +21,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.documents import MATCH_FIELDS, MATCH_KEYS
-from shelfmatch.operators import grouping, oclc, parsing, reports, resolution
+from shelfmatch.operators import grouping, oclc, parsing, reports, resolution, snapshots
 from shelfmatch.plans import sinks
+from shelfmatch.session import saved
 from shelfmatch.sources import files
+from shelfmatch.sources import store as store_src
 
-OCLC_ERRORS = "oclc_errors.txt"
+OCLC_ERRORS = "oclc_errors.json"
 QUARANTINE = "quarantine"
 TYPED = "records"
+STORE = "store"
+FAILED = "failed"
+KEPT = "kept"
+CROSSWALK = "crosswalk"
+CHECKED = "checked"
 STORE_ERRORS = sinks.META_ERRORS
 
 
@@ -64,8 +71,10 @@ def write_dedup_output(spark: SparkSession, lines: DataFrame, output: str, with_
     rows = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         groups = grouping.duplicate_groups(resolution.grouped_documents(rows))
-        report = reports.report_with_meta(groups) if with_meta else reports.report_ids(groups)
-        sinks.write_lines(report.select(F.col("line").alias("value")), staging)
+        if with_meta:
+            sinks.write_exact_lines(reports.report_with_meta(groups).select("line"), staging)
+        else:
+            sinks.write_lines(reports.report_ids(groups).select(F.col("line").alias("value")), staging)
         sinks.write_error_reports(resolution.error_rows(rows), staging)
         sinks.publish(spark, staging, output)
     finally:
@@ -118,10 +127,10 @@ def deduplicated_id_job(
 
 
 def oclc_dedup_job(spark: SparkSession, records: DataFrame, output: str) -> None:
-    """Legacy catalogue-number job: both group sets as ID lines, plus records with unusable numbers.
+    """Legacy catalogue-number job: both group sets as ID lines, plus the records and values without a number.
 
     Records are read once and persisted for both sides and the error report.
-    Error lines are the volume ID, a tab, then the reason.
+    Errors are JSON lines, since the failed texts may hold tabs and line breaks.
     """
     sinks.require_new_output(spark, output)
     staging = sinks.staging_folder(output)
@@ -129,10 +138,9 @@ def oclc_dedup_job(spark: SparkSession, records: DataFrame, output: str) -> None
     try:
         groups = oclc.groups_without_oclc(recs).unionByName(oclc.groups_with_oclc(recs))
         sinks.write_lines(reports.report_ids(groups).select(F.col("line").alias("value")), staging)
-        errors = oclc.oclc_errors(recs)
+        errors = oclc.oclc_step_errors(recs)
         if not errors.isEmpty():
-            lines = errors.select(F.concat(F.col("volumeIdentifier"), F.lit("\t"), F.col("reason")).alias("value"))
-            sinks.write_lines(lines, f"{staging}/{OCLC_ERRORS}")
+            errors.write.json(f"{staging}/{OCLC_ERRORS}")
         sinks.publish(spark, staging, output)
     finally:
         recs.unpersist()
@@ -141,21 +149,16 @@ def oclc_dedup_job(spark: SparkSession, records: DataFrame, output: str) -> None
 def full_metadata_load(spark: SparkSession, store: DataFrame, output: str) -> None:
     """Parse every stored document into all typed fields; write ``records`` and ``quarantine`` tables.
 
-    Both tables come from one parse of the store: the classified rows are
-    persisted, then split into typed records and quarantined paths.
+    Both tables come from one parse and one write of the store, so both have
+    the columns path, reason (null in ``records``) and the typed fields.
     """
     sinks.require_new_output(spark, output)
     staging = sinks.staging_folder(output)
     classified = parsing.classified_documents(store, list(parsing.FULL_DOCUMENT_FIELDS), keep=("path",))
-    rows = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        typed = parsing.typed_records(rows.where(F.col("reason").isNull()))
-        typed.write.mode("errorifexists").parquet(f"{staging}/{TYPED}")
-        quarantine = rows.where(F.col("reason").isNotNull()).select("path", "reason")
-        quarantine.write.mode("errorifexists").parquet(f"{staging}/{QUARANTINE}")
-        sinks.publish(spark, staging, output)
-    finally:
-        rows.unpersist()
+    table = F.when(F.col("reason").isNull(), F.lit(TYPED)).otherwise(F.lit(QUARANTINE))
+    typed = parsing.typed_records(classified, keep=("path", "reason"))
+    sinks.write_split(typed.withColumn("table", table), "table", [TYPED, QUARANTINE], staging)
+    sinks.publish(spark, staging, output)
 
 
 def document_store_build(
@@ -173,16 +176,52 @@ def document_store_build(
     paths = resolved.select("path").distinct()
     if num_partitions is not None:
         paths = paths.repartition(num_partitions)
-    fetched = files.fetch_documents(paths, root).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fetched.where(F.col("fetch_error").isNull()).select("path", F.col("text").alias("content")).write.mode(
-            "errorifexists"
-        ).parquet(f"{staging}/store")
-        errors = fetched.where(F.col("fetch_error").isNotNull()).select(
-            "path", F.lit(resolution.STAGE_FETCH).alias("stage"), F.col("path").alias("input"), F.col("fetch_error").alias("error")
-        )
-        if not errors.isEmpty():
-            sinks.write_lines(sinks.error_lines(errors), f"{staging}/{STORE_ERRORS}")
-        sinks.publish(spark, staging, output)
-    finally:
-        fetched.unpersist()
+    fetched = files.fetch_documents(paths, root).select(
+        "path",
+        F.col("text").alias("content"),
+        F.col("fetch_error").alias("error"),
+        F.when(F.col("fetch_error").isNull(), F.lit(STORE)).otherwise(F.lit(FAILED)).alias("table"),
+    )
+    sinks.write_split(fetched, "table", [STORE, FAILED], staging)
+    errors = spark.read.parquet(f"{staging}/{FAILED}").select(F.col("path").alias("input"), "error")
+    if not errors.isEmpty():
+        sinks.write_lines(sinks.error_lines(errors), f"{staging}/{STORE_ERRORS}")
+    sinks.publish(spark, staging, output)
+
+
+def deduplicated_collection_job(spark: SparkSession, manifest: DataFrame, store: DataFrame, output: str) -> None:
+    """Write one full document per duplicate group, and which document replaced each dropped copy.
+
+    An openly accessible copy is kept where there is one, else the one with
+    the smallest volume ID.  ``kept`` holds the documents with their bytes,
+    ``crosswalk`` the dropped paths with the path kept for each; the error
+    reports are those of the duplicate match.  A document listed on several
+    manifest lines counts once.
+    """
+    sinks.require_new_output(spark, output)
+    staging = sinks.staging_folder(output)
+    fields = ("volumeIdentifier", *MATCH_KEYS, "accessProfile")
+    lines = saved(lines_from_store(spark, manifest, store, fields=fields), "lines")
+    docs = resolution.grouped_documents(lines).select("path", *fields).distinct()
+    closed = ~F.col("accessProfile").eqNullSafe(F.lit("open"))
+    best = F.min(F.struct(closed.alias("closed"), "volumeIdentifier", "path")).alias("best")
+    groups = saved(docs.groupBy(*MATCH_KEYS).agg(best, F.count("*").alias("copies")), "groups")
+    kept = groups.select("best.path", "best.volumeIdentifier", "copies").join(store.select("path", "content"), "path")
+    kept.write.parquet(f"{staging}/{KEPT}")
+    replaced = grouping.null_safe_key_join(docs, groups.select(*MATCH_KEYS, F.col("best.path").alias("kept_path")), MATCH_KEYS)
+    dropped = replaced.where(F.col("path") != F.col("kept_path")).select(F.col("path").alias("dropped_path"), "kept_path")
+    dropped.write.parquet(f"{staging}/{CROSSWALK}")
+    sinks.write_error_reports(resolution.error_rows(lines), staging)
+    sinks.publish(spark, staging, output)
+
+
+def incoming_volume_check(spark: SparkSession, store: DataFrame, updates: DataFrame, output: str) -> None:
+    """Screen the volumes a change feed would add: write ``checked`` (copies held and incoming) and ``quarantine``."""
+    sinks.require_new_output(spark, output)
+    staging = sinks.staging_folder(output)
+    delivered = saved(snapshots.classified_deliveries(store_src.new_volumes(store, updates)), "deliveries")
+    held = parsing.usable_documents(store, ("volumeIdentifier", *MATCH_KEYS))
+    readable = delivered.where(F.col("reason").isNull())
+    snapshots.copies_of_deliveries(readable, held).write.parquet(f"{staging}/{CHECKED}")
+    delivered.where(F.col("reason").isNotNull()).select("path", "reason").write.parquet(f"{staging}/{QUARANTINE}")
+    sinks.publish(spark, staging, output)

@@ -10,9 +10,10 @@ a partial output; a rerun writes a fresh staging folder and gives the same
 result.  The output folder must not exist beforehand.
 
 File system calls go through Hadoop's FileSystem API of the session, so the
-same code works for local paths, HDFS and object stores.  (On object stores
-without atomic rename the final rename is a copy; the hidden staging name
-still keeps readers away from partial output.)
+same code works for local paths, HDFS and object stores.  Where a rename is
+a copy, a run stopped during it leaves part of the output under the final
+name; an output is therefore whole only once it holds the marker file
+``_COMPLETE``, which is written last (see ``is_complete``).
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 
 VOLUME_ERRORS = "volume_errors.txt"
 META_ERRORS = "meta_errors.txt"
+COMPLETE = "_COMPLETE"
+LINES = "lines.parquet"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -56,6 +59,45 @@ def publish(spark: SparkSession, staging: str, output: str) -> None:
         fs.mkdirs(parent)
     if not fs.rename(src, dst):
         raise OSError(f"could not move {staging} to {output}")
+    mark_complete(spark, output)
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Write the marker that tells a whole output from one left by a stopped run."""
+    fs, marker = _hadoop_path(spark, f"{folder.rstrip('/')}/{COMPLETE}")
+    fs.create(marker, True).close()
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the run that wrote ``folder`` reached its end."""
+    return path_exists(spark, f"{folder.rstrip('/')}/{COMPLETE}")
+
+
+def write_table(df: DataFrame, output: str) -> None:
+    """Write ``df`` as a Parquet table to the new folder ``output``, all or nothing."""
+    spark = df.sparkSession
+    require_new_output(spark, output)
+    staging = staging_folder(output)
+    df.write.parquet(staging)
+    publish(spark, staging, output)
+
+
+def write_split(df: DataFrame, column: str, tables: list[str], folder: str) -> None:
+    """Write ``df`` once and leave one Parquet table in ``folder`` for each value of ``column`` named in ``tables``.
+
+    The rows are computed once and never held by the executors.  A value
+    without rows gives an empty table.
+    """
+    spark = df.sparkSession
+    parts = f"{folder.rstrip('/')}/_split"
+    df.write.partitionBy(column).parquet(parts)
+    for name in tables:
+        part, target = f"{parts}/{column}={name}", f"{folder.rstrip('/')}/{name}"
+        if not path_exists(spark, part):
+            spark.createDataFrame([], df.drop(column).schema).write.parquet(target)
+        elif not _hadoop_path(spark, part)[0].rename(_hadoop_path(spark, part)[1], _hadoop_path(spark, target)[1]):
+            raise OSError(f"could not move {part}")
+    _remove_own_folder(spark, parts)
 
 
 def require_new_output(spark: SparkSession, output: str) -> None:
@@ -69,6 +111,21 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.write.mode("errorifexists").text(folder)
 
 
+def write_exact_lines(lines: DataFrame, folder: str) -> None:
+    """Write the ``line`` column to the new ``folder`` as text and as the table ``lines.parquet``.
+
+    A line break inside a value splits its line in the text; the table keeps the line whole.
+    """
+    table = f"{folder.rstrip('/')}/{LINES}"
+    lines.write.parquet(table)
+    lines.sparkSession.read.parquet(table).write.mode("append").text(folder)
+
+
+def read_exact_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The report lines written by ``write_exact_lines``."""
+    return spark.read.parquet(f"{output.rstrip('/')}/{LINES}")
+
+
 def error_lines(errors: DataFrame) -> DataFrame:
     """Error rows as report lines: the input, a tab, then the message."""
     return errors.select(F.concat(F.col("input"), F.lit("\t"), F.col("error")).alias("value"))
@@ -138,17 +195,16 @@ def read_error_reports(spark: SparkSession, output: str) -> DataFrame:
 
 
 def publish_once(spark: SparkSession, df: DataFrame, target: str) -> bool:
-    """Write ``df`` as Parquet to ``target`` unless a previous attempt already did.
+    """Append ``df`` as Parquet to ``target`` unless an earlier attempt finished doing so.
 
-    Used for per-batch outputs of streaming jobs: a batch replayed after a
-    restart finds its folder already published and writes nothing, so each
-    batch lands exactly once.  Returns whether anything was written.
+    For logs in which repeated rows change nothing: an attempt stopped midway
+    leaves no marker, so the next one writes all rows again next to its
+    remains.  Returns whether anything was written.
     """
-    if path_exists(spark, target):
+    if is_complete(spark, target):
         return False
-    staging = staging_folder(target)
-    df.write.mode("errorifexists").parquet(staging)
-    publish(spark, staging, target)
+    df.write.mode("append").parquet(target)
+    mark_complete(spark, target)
     return True
 
 

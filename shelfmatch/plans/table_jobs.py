@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.operators import grouping, reports
-from shelfmatch.plans import jobs, sinks
-from shelfmatch.plans.from_tables import match_documents
+from shelfmatch.plans import from_tables, jobs, sinks
 from shelfmatch.session import run_folder
-from shelfmatch.sources.tables import CATALOG_RECORDS, MANIFEST_LINES, VOLUME_DOCS, read_table
+from shelfmatch.sources.tables import CATALOG_RECORDS, DOC_UPDATES, MANIFEST_LINES, VOLUME_DOCS, read_table
 
 
 def dedup_job_from_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +46,7 @@ def error_report_sink(spark: SparkSession, folder: str) -> DataFrame:
 def report_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate-group lines of the whole store written to a new folder and read back."""
     output = run_folder(spark, "report")
-    lines = reports.report_ids(grouping.duplicate_groups(match_documents(spark, folder)))
+    lines = reports.report_ids(grouping.duplicate_groups(from_tables.match_documents(spark, folder)))
     sinks.write_lines(lines.select(F.col("line").alias("value")), output)
     return sinks.read_report(spark, output)
 
@@ -63,4 +62,41 @@ def full_metadata_load(spark: SparkSession, folder: str) -> DataFrame:
     """All stored documents parsed into the typed table; returns the written table."""
     output = run_folder(spark, "typed")
     jobs.full_metadata_load(spark, read_table(spark, folder, VOLUME_DOCS), output)
-    return spark.read.parquet(f"{output}/{jobs.TYPED}")
+    return spark.read.parquet(f"{output}/{jobs.TYPED}").drop("reason")
+
+
+def deduplicated_collection_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The deduplicated collection of ``volume_docs``; returns the kept documents."""
+    output = run_folder(spark, "collection")
+    jobs.deduplicated_collection_job(
+        spark, read_table(spark, folder, MANIFEST_LINES), read_table(spark, folder, VOLUME_DOCS), output
+    )
+    return spark.read.parquet(f"{output}/{jobs.KEPT}")
+
+
+def incoming_volume_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The volumes that ``doc_updates`` would add, with the copies of each already held or also arriving."""
+    output = run_folder(spark, "incoming")
+    jobs.incoming_volume_check(spark, read_table(spark, folder, VOLUME_DOCS), read_table(spark, folder, DOC_UPDATES), output)
+    return spark.read.parquet(f"{output}/{jobs.CHECKED}")
+
+
+def _written(result: DataFrame, kind: str) -> DataFrame:
+    output = run_folder(result.sparkSession, kind)
+    sinks.write_table(result, output)
+    return result.sparkSession.read.parquet(output)
+
+
+def store_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The store merged with the whole change feed, written as the next store table."""
+    return _written(from_tables.store_upsert(spark, folder), "store")
+
+
+def incremental_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups table rewritten to match the store after the change feed."""
+    return _written(from_tables.incremental_duplicate_groups(spark, folder), "groups")
+
+
+def parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that cannot take part in matching, written to a table of their own."""
+    return _written(from_tables.parse_quarantine(spark, folder), "quarantine")

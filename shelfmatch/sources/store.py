@@ -86,8 +86,17 @@ def store_upsert(store: DataFrame, updates: DataFrame) -> DataFrame:
     changed = F.coalesce(F.col("change") > stored, F.lit(False))
     newest = lambda field: F.when(changed, F.col(f"change.{field}")).otherwise(F.col(field)).alias(field)
     kept = joined.where(~(changed & F.col("change.is_delete"))).select("path", newest("modified"), newest("content"))
+    return kept.unionByName(_added(store, winners))
+
+
+def _added(store: DataFrame, winners: DataFrame) -> DataFrame:
     added = winners.where(F.col("op") == F.lit(OP_UPSERT)).join(store.select("path"), "path", "left_anti")
-    return kept.unionByName(added.select("path", "modified", "content"))
+    return added.select("path", "modified", "content")
+
+
+def new_volumes(store: DataFrame, updates: DataFrame) -> DataFrame:
+    """What the change feed adds: winning versions ``(path, modified, content)`` of paths the store lacks."""
+    return _added(store, winning_versions(updates))
 
 
 def store_as_of(store: DataFrame, updates: DataFrame, instant: dt.datetime | str) -> DataFrame:

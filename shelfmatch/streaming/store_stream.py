@@ -8,8 +8,8 @@ total order, batch boundaries, arrival order, late rows and redelivered rows
 cannot change the result.
 
 Restarts: the stream's progress is checkpointed in ``<state>/checkpoint``; a
-batch that is replayed after a stop finds its log folder already published and
-writes nothing, so no change is lost or applied twice.  The log grows with the
+batch that is replayed after a stop finds its log folder marked as complete and
+writes nothing; one stopped midway writes its rows again, which changes nothing.  The log grows with the
 feed; ``compact_store`` folds it into a new store table when wanted.
 """
 

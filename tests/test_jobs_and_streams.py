@@ -187,8 +187,16 @@ def test_group_stream_survives_a_restart_and_a_replayed_batch(spark, data_dir, s
     parts[2].write.parquet(f"{feed}/part=2")
     run()
     run()
-    # A batch delivered again under an id that is already published is skipped.
-    assert not groups_stream.publish_batch(spark, parts[0], state, 0)
+    # A stop between a batch's output and its commit makes the batch run again; a stop midway leaves stray files.
+    commits = f"{state}/checkpoint/commits"
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    os.remove(f"{commits}/{last}")
+    os.remove(f"{commits}/.{last}.crc")
+    groups_stream.current_documents(spark, state).write.parquet(f"{scratch}/stray")
+    for name in os.listdir(f"{scratch}/stray"):
+        if name.startswith("part-"):
+            os.link(f"{scratch}/stray/{name}", f"{state}/{groups_stream.DOCUMENTS}/{name}")
+    run()
 
     def as_dict(df):
         return {(r["title"], r["pubDate"], r["enumerationChronology"]): (list(r["ids"]), r["n"]) for r in df.collect()}
