@@ -11,8 +11,9 @@ Host priors are smoothed in steps: a host leans on its domain, a domain on the
 whole collection, each with the weight of a few documents.  They come from
 grouped counts, so a host with a third of all pages costs no more than others.
 
-Statistics are learned from labelled documents.  At most about ``SAMPLE_DOCS``
-of them are used, drawn by a hash of their text.
+Statistics are learned from labelled documents.  Each language gives all its
+texts, or about ``SAMPLE_TEXTS`` of them drawn by a hash if it has more, so a
+rare language is learned however large the collection is.
 """
 
 from __future__ import annotations
@@ -31,9 +32,12 @@ from pyspark.sql import functions as F
 from shelfmatch.llm import words
 from shelfmatch.session import checkpoint_dir
 
-SAMPLE_DOCS = 20_000
+SAMPLE_TEXTS = 20_000
 _BUCKETS = 1 << 15
+# The share of a language's trigrams that were never seen, whether it has few texts or many.
+_UNSEEN = 0.01
 _CHUNK = 1 << 20
+_DRAWS = 1 << 40
 
 # How often a declared language and an address suffix are right, and how many documents a smoothing step weighs.
 DECLARED_RIGHT, SUFFIX_RIGHT, PRIOR_WEIGHT = 0.9, 0.8, 5.0
@@ -116,20 +120,25 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def learn_trigrams(labelled: DataFrame, text_col: str = "text", language_col: str = "lang") -> TrigramModel:
-    """Trigram statistics from about ``SAMPLE_DOCS`` labelled documents.
+    """Trigram statistics from up to about ``SAMPLE_TEXTS`` different texts of every label.
 
     Rows without text or label are passed over; if none is left, the model has no languages.
     """
     known = labelled.select(F.col(language_col).cast("string").alias("language"), F.col(text_col).cast("string").alias("text")).dropna()
-    share = min(1.0, SAMPLE_DOCS / max(1, labelled.count()))
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    known = known.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
+    texts = known.groupBy("language").agg(F.approx_count_distinct("draw").alias("n")).where(F.col("n") > SAMPLE_TEXTS).collect()
+    drawn = known
+    if texts:
+        limits = F.create_map(*[F.lit(x) for r in texts for x in (r["language"], _DRAWS * SAMPLE_TEXTS // r["n"])])
+        drawn = known.where(F.col("draw") < F.coalesce(F.element_at(limits, F.col("language")), F.lit(_DRAWS)))
+    drawn = drawn.select("language", "text")
     counted = drawn.mapInArrow(_count_trigrams, "language string, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counted["language"].unique())
     if not languages:
         return TrigramModel([], np.empty((_BUCKETS, 0), np.float32), 0.0)
     counts = np.zeros((_BUCKETS, len(languages)))
     counts[counted["bucket"], np.searchsorted(languages, counted["language"])] = counted["n"]
-    table = np.log((counts + 0.5) / (counts + 0.5).sum(0))
+    table = np.log((1 - _UNSEEN) * counts / np.maximum(counts.sum(0), 1) + _UNSEEN / _BUCKETS)
     usual = float((counts * table).sum() / counts.sum())
     return TrigramModel(languages, table.astype(np.float32), usual)
 
