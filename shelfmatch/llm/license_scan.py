@@ -14,6 +14,10 @@ least 80 % of its shingles.
   similarity of 0.3 or more to the notice, so with 24 bands it meets the notice
   with a probability above 0.999.
 * Retrieved notices are checked by exact containment of their shingles.
+* *Similar licences.*  Notices of different licences may differ in one word, such
+  as the version.  A notice therefore needs a shingle that the other one lacks,
+  and of notices that begin at the same word the one with most shingles counts,
+  so a longer licence is not also taken for a shorter one that it includes.
 
 Everything runs in Spark's own expressions.
 """
@@ -35,6 +39,8 @@ CONTAINMENT = 0.8
 BANDS = 24
 # Windows of a class are at least this much longer than its notices, and start this part of their length apart.
 _ROOM, _STEP = 4 / 3, 4
+# Words of notices that many other texts use too.
+_ORDINARY = frozenset("any available by distributed later licensed of or released subject terms the to under version".split())
 
 
 def notice_words(text: str) -> list[str]:
@@ -55,14 +61,30 @@ def choose_anchors(notices: Iterable[list[str]]) -> list[str]:
         while sum(not s.isdisjoint(chosen) for s in shingles) <= may_miss:
             open_shingles = [s for s in shingles if s.isdisjoint(chosen)]
             # Long words are rare in other texts.
-            chosen.append(max(sorted(set(words) - set(chosen)), key=lambda w: (len(w) > 6, sum(w in s for s in open_shingles))))
+            rare = lambda w: (w.isalpha() and w not in _ORDINARY, len(w) > 6)
+            chosen.append(max(sorted(set().union(*open_shingles)), key=lambda w: (*rare(w), sum(w in s for s in open_shingles))))
     return chosen
 
 
+def telling_shingles(notices: list[tuple[str, list[str]]]) -> list[list[list[str]]]:
+    """For each notice, sets of shingles of which a match needs one each.
+
+    They are those that a similar notice of another licence lacks, and those with the number of the version.
+    """
+    runs = [{" ".join(words[i : i + SHINGLE_WORDS]) for i in range(len(words) - SHINGLE_WORDS + 1)} for _, words in notices]
+    telling = []
+    for (name, _), own in zip(notices, runs, strict=True):
+        may_miss = len(own) - math.ceil(CONTAINMENT * len(own))
+        lacking = {frozenset(own - other) for (license, _), other in zip(notices, runs, strict=True) if license != name}
+        versions = frozenset(s for s in own if re.search(r"\b(version |v ?)[0-9]", s))
+        telling.append(sorted(sorted(s) for s in {versions, *(s for s in lacking if len(s) <= may_miss)} if s))
+    return telling
+
+
 def _hashes(words: Column) -> Column:
-    """Hashes of all shingles of an array of at least five words."""
+    """Hashes of all shingles of an array of at least five words, in their order."""
     run = lambda i: F.xxhash64(F.array_join(F.slice(words, i, SHINGLE_WORDS), " "))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1), run))
+    return F.transform(F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1), run)
 
 
 def _bands(hashes: Column) -> Column:
@@ -78,10 +100,12 @@ def _templates(spark: SparkSession, notices: list[tuple[str, list[str]]]) -> Dat
             "notice": pa.array(range(len(notices)), pa.int32()),
             "notice_words": [words for _, words in notices],
             "window": pa.array([window_shingles(words) for _, words in notices], pa.int32()),
+            "telling": pa.array(telling_shingles(notices), pa.list_(pa.list_(pa.string()))),
         }
     )
-    hashed = spark.createDataFrame(table).withColumn("notice_shingles", _hashes(F.col("notice_words")))
-    return hashed.select("license", "notice", "window", "notice_shingles", F.explode(_bands(F.col("notice_shingles"))).alias("band"))
+    telling = F.transform("telling", lambda shingles: F.transform(shingles, lambda s: F.xxhash64(s)))
+    hashed = spark.createDataFrame(table).withColumns({"notice_shingles": _hashes(F.col("notice_words")), "telling": telling})
+    return hashed.select("license", "window", "notice_shingles", "telling", F.explode(_bands(F.col("notice_shingles"))).alias("band"))
 
 
 def scan_licenses(
@@ -114,12 +138,23 @@ def scan_licenses(
         .select("id", "window", "start", _hashes(F.col("part")).alias("shingles"))
     )
     met = windows.select("*", F.explode(_bands(F.col("shingles"))).alias("band")).join(_templates(docs.sparkSession, listed), ["window", "band"])
-    present = F.size(F.array_intersect("notice_shingles", "shingles")) / F.size("notice_shingles")
+    common = F.array_intersect("notice_shingles", "shingles")
+    held = met.withColumn("common", common).where(F.size("common") >= CONTAINMENT * F.size(F.array_distinct("notice_shingles")))
+    told = held.where(F.forall("telling", lambda shingles: F.arrays_overlap(shingles, "common")))
+    first = F.col("common")[0]
+    matches = told.select(
+        "id",
+        "license",
+        "start",
+        (F.col("start") + F.array_position("shingles", first) - F.array_position("notice_shingles", first)).alias("begin"),
+        F.size("common").alias("n"),
+        (F.size("common") / F.size(F.array_distinct("notice_shingles"))).alias("containment"),
+    )
+    stretches = matches.groupBy("id", "begin").agg(F.max(F.struct("n", "containment", (-F.col("start")).alias("back"), "license")).alias("best"))
     return (
-        met.select("id", "license", "start", present.alias("containment"))
-        .where(F.col("containment") >= CONTAINMENT)
+        stretches.select("id", "best.*")
         .groupBy(F.col("id").alias(id_col), "license")
-        .agg(F.max(F.struct("containment", (-F.col("start")).alias("back"))).alias("best"))
+        .agg(F.max(F.struct("containment", "back")).alias("best"))
         .select(id_col, "license", "best.containment", (-F.col("best.back")).alias("word"))
     )
 
