@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmatch.llm.licenses import NOTICES
+from shelfmatch.llm.licenses import LINES, NOTICES
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -109,7 +109,7 @@ def _templates(spark: SparkSession, notices: list[tuple[str, list[str]]]) -> Dat
 
 
 def scan_licenses(
-    docs: DataFrame, notices: Iterable[tuple[str, str]] = NOTICES, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, notices: Iterable[tuple[str, str]] = (*LINES, *NOTICES), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document and licence found: ``id_col``, ``license``, ``containment`` and ``word``.
 
