@@ -24,9 +24,22 @@ from shelfmatch.llm.private_data import mask_private_data
 from shelfmatch.session import saved
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not among the dropped ones; rows that repeat an id share its fate."""
-    return docs.join(saved(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for every row, ``_row``, in the order of ``doc_id`` with nulls last.
+
+    Ids serve as keys where none is null or repeated.  Otherwise the rows are numbered and written, so the numbers stay.
+    """
+    unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null")
+    if unclear.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    # Numbers from before the sort spread the rows of one id over many tasks.
+    ordered = docs.withColumn("_row", F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), "_row")
+    return saved(ordered.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose key is not among the dropped ones, without their key."""
+    return rows.join(saved(dropped.select("_row").distinct(), "dropped"), "_row", "left_anti").drop("_row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,18 +50,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = learn_trigrams(docs)
     if not model.languages:
         return docs
-    found = identify_languages(docs, model, "doc_id", "text", F.col("source"), F.col("lang"))
-    return _without(docs, found.where("not known"))
+    rows = _keyed(docs)
+    found = identify_languages(rows, model, "_row", "text", F.col("source"), F.col("lang"))
+    return _without(rows, found.where("not known"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group; documents without words stand alone."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    rows = _keyed(docs)
+    return _without(rows, near_duplicates(rows, "_row").where("not kept"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of ``benchmark``."""
-    return _without(docs, benchmark_overlaps(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    rows = _keyed(docs)
+    return _without(rows, benchmark_overlaps(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_row"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
