@@ -52,6 +52,11 @@ def word_rule(verdict: str, word: str) -> UrlRule:
     return UrlRule(None, verdict, rf"(?i)(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])", (word,), 0)
 
 
+def host_word_rule(verdict: str, word: str) -> UrlRule:
+    """Like ``word_rule``, for a word in the host alone."""
+    return UrlRule(None, verdict, rf"(?i)\A[^/]*(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])", (word,), 0)
+
+
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, ASCII letters in lower case."""
     return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1), _UPPER, _LOWER)
@@ -116,6 +121,18 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], url_col: str = "url",
 # Words of hosts that sell bets or medicine, the usual sources of spam pages.
 SPAM_WORDS = ("bets", "betting", "casino", "pharmacy", "pills", "poker", "porn", "viagra", "xxx")
 
+# Words that mark a whole site where its host has them.  Paths use many of them innocently, as in /adult-education/.
+SITE_WORDS = {
+    "adult": "adult adults camgirls erotic erotica escorts fetish hentai hookup milf nsfw nude nudes porno pornography sex sexcam sexy xxxvideos",
+    "advertising and tracking": (
+        "ads adserver adservers adserving adsrv adtech advert advertising adverts banners clicktrack "
+        "popads popunder popup popups retargeting telemetry tracker trackers tracking"
+    ),
+    "spam": "backlinks clickbait giveaway giveaways linkfarm spam spammer spammers spammy",
+    "betting": "bet bingo blackjack bookie bookies bookmaker bookmakers casinos gamble gambling jackpot jackpots lotto roulette slots sportsbook wager",
+    "medicine": "cialis drugstore kamagra levitra meds painkillers pharmacies phentermine pill tramadol valium xanax",
+}
+
 EXAMPLE_RULES = (
     address_rule(BLOCK, "net/"),
     address_rule(ALLOW, "example.net/en/"),
@@ -125,7 +142,8 @@ EXAMPLE_RULES = (
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict on every address of ``pages``: address rules first, else words that mark spam."""
+    """The verdict on every address of ``pages``: address rules first, else words that mark unwanted pages and sites."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
     rules = [*EXAMPLE_RULES, *(word_rule(BLOCK, w) for w in SPAM_WORDS)]
+    rules += [host_word_rule(BLOCK, w) for words in SITE_WORDS.values() for w in words.split()]
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
