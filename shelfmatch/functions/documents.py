@@ -2,8 +2,8 @@
 
 A metadata document is the bytes of one JSON file.  It is usable when the
 bytes are valid UTF-8 and, after one leading byte-order mark is dropped, the
-text starts with a JSON object carrying a ``volumeIdentifier``.  Everything
-here is a Spark Column expression, so decoding and parsing run in the JVM
+text or its first line is one whole JSON object carrying a ``volumeIdentifier``.
+Everything here is a Spark Column expression, so decoding and parsing run in the JVM
 next to the scan, with no Python on the executors.
 
 Parsing uses ``from_json`` with a fixed schema, which gives the rules the
@@ -13,7 +13,8 @@ duplicate match relies on:
 * a number, array or object in a text field yields its JSON text;
 * a text field in an array field, a non-boolean in a boolean field, and
   similar mismatches yield null for that field only;
-* of several objects on separate lines the first one counts;
+* of several objects on separate lines the first one counts, but nothing may
+  follow an object on its own line;
 * unknown fields are ignored.
 """
 
@@ -73,6 +74,7 @@ MATCH_FIELDS = ("volumeIdentifier", "title", "names", "pubDate", "enumerationChr
 
 
 # Quotes and numbers must be those of JSON itself.
+_END_MARK = "__end_of_document"
 _STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -106,8 +108,23 @@ def strip_byte_order_mark(text: Column) -> Column:
 
 
 def parsed_document(text: Column, fields: Iterable[str]) -> Column:
-    """The struct of ``fields`` parsed from a JSON document ``text``; see ``volume_id`` for the ID."""
-    return F.from_json(text, document_schema(fields), _STRICT_JSON)
+    """The struct of ``fields`` parsed from a JSON document ``text``; see ``volume_id`` for the ID.
+
+    Null unless the text, or else its first line, is one whole JSON object.
+    The first line is parsed on its own only where the text is not one.
+    ``from_json`` ignores what follows an object.  As the first of two array
+    elements the object must end where the text does, or the second, an end
+    mark, is not found in its place; so one parse checks and reads a document.
+    """
+    schema = document_schema(fields).add(_END_MARK, T.BooleanType())
+    ends = lambda a: (F.size(a) == 2) & F.get(a, F.lit(1))[_END_MARK]
+
+    def only_object(t: Column) -> Column:
+        listed = F.from_json(F.concat(F.lit("["), t, F.lit(f',{{"{_END_MARK}":true}}]')), T.ArrayType(schema), _STRICT_JSON)
+        return F.get(F.get(F.filter(F.array(listed), ends), F.lit(0)), F.lit(0))
+
+    candidates = F.array(text, F.when(text.contains("\n"), F.substring_index(text, "\n", 1)))
+    return F.aggregate(candidates, F.lit(None).cast(schema), lambda found, t: F.coalesce(found, only_object(t)))
 
 
 def volume_id(parsed: Column) -> Column:

@@ -71,10 +71,8 @@ def write_dedup_output(spark: SparkSession, lines: DataFrame, output: str, with_
     rows = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         groups = grouping.duplicate_groups(resolution.grouped_documents(rows))
-        if with_meta:
-            sinks.write_exact_lines(reports.report_with_meta(groups).select("line"), staging)
-        else:
-            sinks.write_lines(reports.report_ids(groups).select(F.col("line").alias("value")), staging)
+        lines = reports.report_with_meta(groups) if with_meta else reports.report_ids(groups)
+        sinks.write_report(lines.select("line"), staging)
         sinks.write_error_reports(resolution.error_rows(rows), staging)
         sinks.publish(spark, staging, output)
     finally:
@@ -119,7 +117,7 @@ def deduplicated_id_job(
     rows = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         reps = grouping.deduplicated_ids(resolution.grouped_documents(rows))
-        sinks.write_lines(reps.select(F.col("volumeIdentifier").alias("value")), staging)
+        sinks.write_report(reps.select(F.col("volumeIdentifier").alias("line")), staging)
         sinks.write_error_reports(resolution.error_rows(rows), staging)
         sinks.publish(spark, staging, output)
     finally:
@@ -137,7 +135,7 @@ def oclc_dedup_job(spark: SparkSession, records: DataFrame, output: str) -> None
     recs = records.select("volumeIdentifier", "title", "pubDate", "oclc").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         groups = oclc.groups_without_oclc(recs).unionByName(oclc.groups_with_oclc(recs))
-        sinks.write_lines(reports.report_ids(groups).select(F.col("line").alias("value")), staging)
+        sinks.write_report(reports.report_ids(groups).select("line"), staging)
         errors = oclc.oclc_step_errors(recs)
         if not errors.isEmpty():
             errors.write.json(f"{staging}/{OCLC_ERRORS}")
@@ -185,7 +183,7 @@ def document_store_build(
     sinks.write_split(fetched, "table", [STORE, FAILED], staging)
     errors = spark.read.parquet(f"{staging}/{FAILED}").select(F.col("path").alias("input"), "error")
     if not errors.isEmpty():
-        sinks.write_lines(sinks.error_lines(errors), f"{staging}/{STORE_ERRORS}")
+        sinks.write_lines(errors.select(sinks.error_line().alias("value")), f"{staging}/{STORE_ERRORS}")
     sinks.publish(spark, staging, output)
 
 

@@ -20,13 +20,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VOLUME_ERRORS = "volume_errors.txt"
 META_ERRORS = "meta_errors.txt"
 COMPLETE = "_COMPLETE"
 LINES = "lines.parquet"
+ERRORS = "errors.parquet"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -111,41 +112,40 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.write.mode("errorifexists").text(folder)
 
 
-def write_exact_lines(lines: DataFrame, folder: str) -> None:
+def write_report(lines: DataFrame, folder: str) -> None:
     """Write the ``line`` column to the new ``folder`` as text and as the table ``lines.parquet``.
 
     A line break inside a value splits its line in the text; the table keeps the line whole.
     """
+    require_new_output(lines.sparkSession, folder)
     table = f"{folder.rstrip('/')}/{LINES}"
     lines.write.parquet(table)
     lines.sparkSession.read.parquet(table).write.mode("append").text(folder)
 
 
-def read_exact_lines(spark: SparkSession, output: str) -> DataFrame:
-    """The report lines written by ``write_exact_lines``."""
-    return spark.read.parquet(f"{output.rstrip('/')}/{LINES}")
-
-
-def error_lines(errors: DataFrame) -> DataFrame:
-    """Error rows as report lines: the input, a tab, then the message."""
-    return errors.select(F.concat(F.col("input"), F.lit("\t"), F.col("error")).alias("value"))
+def error_line() -> Column:
+    """An error row as a report line: the input, a tab, then the message."""
+    return F.concat(F.coalesce("input", F.lit("")), F.lit("\t"), F.col("error"))
 
 
 def write_error_reports(errors: DataFrame, folder: str) -> list[str]:
     """Write ``volume_errors.txt`` (stage id) and ``meta_errors.txt`` (other stages) into ``folder``.
 
     Both reports come from one write partitioned by report name, so a report
-    with no rows gets no folder and no extra job is spent checking for
-    emptiness; the partition folders are then renamed to the report names.
-    The names of the written reports are returned.
+    with no rows gets no folder; the partition folders are then renamed to the
+    report names.  The table ``errors.parquet`` holds the same rows with input
+    and message apart, whole also where an input has line breaks; without any
+    error there is no table.  The names of the written reports are returned.
     """
     spark = errors.sparkSession
-    parts = f"{folder.rstrip('/')}/_error_reports"
+    table, parts = f"{folder.rstrip('/')}/{ERRORS}", f"{folder.rstrip('/')}/_error_reports"
     report = F.when(F.col("stage") == F.lit("id"), F.lit(VOLUME_ERRORS)).otherwise(F.lit(META_ERRORS))
-    lines = errors.select(
-        F.concat(F.col("input"), F.lit("\t"), F.col("error")).alias("value"), report.alias("report")
-    )
-    lines.write.mode("errorifexists").partitionBy("report").text(parts)
+    errors.select(report.alias("report"), "input", "error").write.parquet(table)
+    rows = spark.read.parquet(table)
+    if rows.isEmpty():
+        _remove_own_folder(spark, table)
+        return []
+    rows.select(error_line().alias("value"), "report").write.partitionBy("report").text(parts)
     written = []
     for name in (VOLUME_ERRORS, META_ERRORS):
         part = f"{parts}/report={name}"
@@ -166,32 +166,16 @@ def _remove_own_folder(spark: SparkSession, folder: str) -> None:
 
 
 def read_report(spark: SparkSession, output: str) -> DataFrame:
-    """The report lines of a finished output folder (its top-level part files only)."""
-    lines = spark.read.option("lineSep", "\n").text(f"{output.rstrip('/')}/part-*")
-    return lines.select(F.col("value").alias("line"))
+    """The report lines of a finished output folder, one row for each line as it was given."""
+    return spark.read.parquet(f"{output.rstrip('/')}/{LINES}")
 
 
 def read_error_reports(spark: SparkSession, output: str) -> DataFrame:
-    """``(report, input, error)`` rows read back from a finished output folder's error reports."""
-    frames = []
-    for name in (VOLUME_ERRORS, META_ERRORS):
-        path = f"{output.rstrip('/')}/{name}"
-        if path_exists(spark, path):
-            lines = spark.read.option("lineSep", "\n").text(path)
-            frames.append(
-                lines.select(
-                    F.lit(name).alias("report"),
-                    # Messages hold no tabs, so the input is everything before the last tab.
-                    F.regexp_extract("value", r"(?s)\A(.*)\t([^\t]*)\z", 1).alias("input"),
-                    F.regexp_extract("value", r"(?s)\A(.*)\t([^\t]*)\z", 2).alias("error"),
-                )
-            )
-    if not frames:
+    """``(report, input, error)`` rows of a finished output folder; none when nothing failed."""
+    table = f"{output.rstrip('/')}/{ERRORS}"
+    if not path_exists(spark, table):
         return spark.createDataFrame([], "report string, input string, error string")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return spark.read.parquet(table)
 
 
 def publish_once(spark: SparkSession, df: DataFrame, target: str) -> bool:

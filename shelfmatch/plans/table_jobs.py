@@ -47,7 +47,7 @@ def report_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate-group lines of the whole store written to a new folder and read back."""
     output = run_folder(spark, "report")
     lines = reports.report_ids(grouping.duplicate_groups(from_tables.match_documents(spark, folder)))
-    sinks.write_lines(lines.select(F.col("line").alias("value")), output)
+    sinks.write_report(lines.select("line"), output)
     return sinks.read_report(spark, output)
 
 

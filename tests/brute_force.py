@@ -30,14 +30,14 @@ def _no_constant(name: str):
 
 
 def first_object(text: str | None) -> dict | None:
-    """The first JSON value of the text when it is an object, else None."""
-    if text is None:
-        return None
-    try:
-        value, _ = json.JSONDecoder(parse_constant=_no_constant).raw_decode(text.lstrip(" \t\r\n"))
-    except ValueError:
-        return None
-    return value if isinstance(value, dict) else None
+    """The JSON object that makes up the text or its first line, else None."""
+    for candidate in [] if text is None else [text, text.split("\n")[0]]:
+        try:
+            value = json.loads(candidate.strip(" \t\r\n"), parse_constant=_no_constant)
+        except ValueError:
+            continue
+        return value if isinstance(value, dict) else None
+    return None
 
 
 def as_text(value):

@@ -268,6 +268,30 @@ def test_normalized_key_laws(spark):
     assert keys[4] is None and keys[5] == ""
 
 
+WHOLE_OR_NOT = {
+    '{"volumeIdentifier":"a.b"}': True,
+    ' {"volumeIdentifier":"a.b"} \r\n': True,
+    '{\n "volumeIdentifier": "a.b"\n}': True,
+    '{"volumeIdentifier":"a.b"}\n{"volumeIdentifier":"c.d"}': True,
+    '{"volumeIdentifier":"a.b"}\ntrailing text': True,
+    '{"volumeIdentifier":"a.b"} trailing text': False,
+    '{"volumeIdentifier":"a.b"} {"volumeIdentifier":"c.d"}': False,
+    '{"volumeIdentifier":"a.b"},{"volumeIdentifier":"c.d"}': False,
+    '{"volumeIdentifier":"a.b"}] trailing text': False,
+    '{"volumeIdentifier":"a.b"}}': False,
+    '[{"volumeIdentifier":"a.b"}]': False,
+    '{"volumeIdentifier":"a.b"': False,
+}
+
+
+def test_only_whole_documents_count(spark):
+    rows = [(text, bytearray(text.encode())) for text in WHOLE_OR_NOT]
+    found = parsing.classified_documents(spark.createDataFrame(rows, "path string, content binary"), ["title"]).collect()
+    assert {r["path"]: (r["volumeIdentifier"], r["reason"]) for r in found} == {
+        text: ("a.b", None) if whole else (None, "parse") for text, whole in WHOLE_OR_NOT.items()
+    }
+
+
 def test_parse_is_single_pass(spark, data_dir):
     folder = _folder(data_dir, "sf0.001")
     plan = parsing.usable_documents(from_tables._store(spark, folder))._jdf.queryExecution().executedPlan().toString()

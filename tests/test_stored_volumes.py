@@ -223,9 +223,26 @@ def test_report_of_numbers_job(spark, data_dir):
 
 def test_line_break_in_a_title_keeps_one_line(spark, scratch):
     lines = spark.createDataFrame([("a.1\tOne\nTwo\t\t",)], "line string")
-    sinks.write_exact_lines(lines, f"{scratch}/report")
-    assert [r.line for r in sinks.read_exact_lines(spark, f"{scratch}/report").collect()] == ["a.1\tOne\nTwo\t\t"]
-    assert sinks.read_report(spark, f"{scratch}/report").count() == 2
+    sinks.write_report(lines, f"{scratch}/report")
+    assert [r.line for r in sinks.read_report(spark, f"{scratch}/report").collect()] == ["a.1\tOne\nTwo\t\t"]
+    assert spark.read.text(f"{scratch}/report/part-*").count() == 2
+    with pytest.raises(FileExistsError):
+        sinks.write_report(lines, f"{scratch}/report")
+
+
+def test_line_breaks_in_ids_keep_one_row_per_group_and_error(spark, scratch):
+    odd = json.dumps({"volumeIdentifier": "a.1\nb", "title": "T"}).encode()
+    files = [(brute_force.pairtree_path("a.1"), bytearray(odd)), (brute_force.pairtree_path("a.2"), bytearray(json.dumps(_volume("a.2", "U")).encode()))]
+    store = spark.createDataFrame(files, "path string, content binary")
+    manifest = spark.createDataFrame([(1, "a.1"), (2, "a.2"), (3, "no\ndot"), (4, "a.3\n"), (5, None)], "line_no long, value string")
+    jobs.dedup_job_from_store(spark, manifest, store, f"{scratch}/lines")
+    assert sorted(r.line for r in sinks.read_report(spark, f"{scratch}/lines").collect()) == ["a.1\nb", "a.2"]
+    jobs.deduplicated_id_job(spark, manifest, store, f"{scratch}/ids")
+    assert sorted(r.line for r in sinks.read_report(spark, f"{scratch}/ids").collect()) == ["a.1\nb", "a.2"]
+    for output in ("lines", "ids"):
+        errors = sinks.read_error_reports(spark, f"{scratch}/{output}").select("report", "input").collect()
+        assert sorted(map(tuple, errors), key=str) == [("volume_errors.txt", "a.3\n"), ("volume_errors.txt", "no\ndot"), ("volume_errors.txt", None)]
+        assert all(os.path.isdir(f"{scratch}/{output}/{r.report}") for r in errors)
 
 
 def test_an_attempt_stopped_midway_is_written_again(spark, scratch):
