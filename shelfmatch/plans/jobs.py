@@ -17,11 +17,11 @@ lost cached blocks from lineage.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.documents import MATCH_FIELDS, MATCH_KEYS
-from shelfmatch.operators import grouping, oclc, parsing, reports, resolution, snapshots
+from shelfmatch.operators import grouping, linkage, oclc, parsing, reports, resolution, snapshots
 from shelfmatch.plans import sinks
 from shelfmatch.session import saved
 from shelfmatch.sources import files
@@ -35,6 +35,8 @@ FAILED = "failed"
 KEPT = "kept"
 CROSSWALK = "crosswalk"
 CHECKED = "checked"
+ASSIGNED = "assigned"
+SHARES = "shares"
 STORE_ERRORS = sinks.META_ERRORS
 
 
@@ -223,3 +225,19 @@ def incoming_volume_check(spark: SparkSession, store: DataFrame, updates: DataFr
     snapshots.copies_of_deliveries(readable, held).write.parquet(f"{staging}/{CHECKED}")
     delivered.where(F.col("reason").isNotNull()).select("path", "reason").write.parquet(f"{staging}/{QUARANTINE}")
     sinks.publish(spark, staging, output)
+
+
+def missing_number_job(spark: SparkSession, store: DataFrame, output: str, held_out: Column | None = None, wanted: float = 0.95) -> None:
+    """Give documents without a catalogue number that of the work they are copies of.
+
+    Writes ``assigned`` and ``shares``, one row that tells how well the
+    documents named by ``held_out`` got their own numbers back.  By default one
+    numbered document in ten is held out, by a hash of its path.
+    """
+    sinks.require_new_output(spark, output)
+    staging = sinks.staging_folder(output)
+    apart = F.pmod(F.xxhash64("path", F.lit("held out")), F.lit(10)) == 0 if held_out is None else held_out
+    assigned = saved(linkage.assign_numbers(store, apart, wanted), "assigned")
+    assigned.drop("correct", "findable").write.parquet(f"{staging}/{ASSIGNED}")
+    linkage.assignment_shares(assigned).write.parquet(f"{staging}/{SHARES}")
+    sinks.publish(spark, staging, output)

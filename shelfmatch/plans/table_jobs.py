@@ -81,6 +81,13 @@ def incoming_volume_check(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{output}/{jobs.CHECKED}")
 
 
+def missing_number_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers for stored volumes without one; numbered documents whose length ends in 0 are held out to measure it."""
+    output = run_folder(spark, "numbers")
+    jobs.missing_number_job(spark, read_table(spark, folder, VOLUME_DOCS), output, F.col("length") % 10 == 0)
+    return spark.read.parquet(f"{output}/{jobs.ASSIGNED}")
+
+
 def _written(result: DataFrame, kind: str) -> DataFrame:
     output = run_folder(result.sparkSession, kind)
     sinks.write_table(result, output)
