@@ -19,6 +19,7 @@ from shelfmatch.operators import (
     clusters,
     compare,
     grouping,
+    kept_groups,
     oclc,
     parsing,
     reports,
@@ -28,6 +29,7 @@ from shelfmatch.operators import (
     stats,
     stored_numbers,
 )
+from shelfmatch.session import saved
 from shelfmatch.sources import manifest as manifest_src
 from shelfmatch.sources import store as store_src
 from shelfmatch.sources.tables import CATALOG_RECORDS, DOC_UPDATES, MANIFEST_LINES, VOLUME_DOCS, read_table
@@ -520,22 +522,14 @@ def incremental_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def groups_changed_by_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Match keys whose member list differs before and after the change feed."""
-    fields = ("volumeIdentifier", *MATCH_KEYS)
-    before = parsing.usable_documents(_store(spark, folder), fields).withColumn("__after", F.lit(False))
-    after = parsing.usable_documents(store_upsert(spark, folder), fields).withColumn("__after", F.lit(True))
-    sides = before.unionByName(after).groupBy(*MATCH_KEYS).agg(
-        F.sort_array(F.collect_list(F.when(~F.col("__after"), F.col("volumeIdentifier")))).alias("ids_before"),
-        F.sort_array(F.collect_list(F.when(F.col("__after"), F.col("volumeIdentifier")))).alias("ids_after"),
-        F.max(~F.col("__after")).alias("__in_before"),
-        F.max(F.col("__after")).alias("__in_after"),
-    )
-    out = sides.select(
-        *MATCH_KEYS,
-        F.when(F.col("__in_before"), F.col("ids_before")).alias("ids_before"),
-        F.when(F.col("__in_after"), F.col("ids_after")).alias("ids_after"),
-    )
-    return out.where(~F.col("ids_before").eqNullSafe(F.col("ids_after")))
+    """Match keys whose member list differs before and after the change feed.
+
+    The store is parsed once; of the feed, only versions that take effect are parsed.
+    """
+    store = _store(spark, folder)
+    changes = saved(store_src.applied_changes(store, _updates(spark, folder)), "changes")
+    moved = saved(kept_groups.moves(kept_groups.members(store), changes), "moves")
+    return kept_groups.changed_groups(kept_groups.touched_members(moved))
 
 
 # --- second catalogue -----------------------------------------------------------------

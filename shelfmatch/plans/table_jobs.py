@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.operators import grouping, reports
-from shelfmatch.plans import from_tables, jobs, sinks
+from shelfmatch.plans import from_tables, jobs, kept_tables, sinks
 from shelfmatch.session import run_folder
 from shelfmatch.sources.tables import CATALOG_RECORDS, DOC_UPDATES, MANIFEST_LINES, VOLUME_DOCS, read_table
 
@@ -88,6 +88,24 @@ def missing_number_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{output}/{jobs.ASSIGNED}")
 
 
+def stable_group_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of every duplicate group of ``volume_docs`` before and after ``doc_updates``."""
+    before, after = run_folder(spark, "groups"), run_folder(spark, "groups")
+    store = read_table(spark, folder, VOLUME_DOCS)
+    kept_tables.start_groups(spark, store, before)
+    kept_tables.update_groups(spark, before, store, read_table(spark, folder, DOC_UPDATES), after)
+    return kept_tables.compare_numbers(spark, before, after)
+
+
+def updated_work_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of ``volume_docs`` by match key and catalogue number, brought up to date with ``doc_updates``."""
+    before, after = run_folder(spark, "clusters"), run_folder(spark, "clusters")
+    store = read_table(spark, folder, VOLUME_DOCS)
+    kept_tables.start_clusters(spark, store, before)
+    kept_tables.update_clusters(spark, before, store, read_table(spark, folder, DOC_UPDATES), after)
+    return spark.read.parquet(f"{after}/{kept_tables.CLUSTERS}").drop("links")
+
+
 def _written(result: DataFrame, kind: str) -> DataFrame:
     output = run_folder(result.sparkSession, kind)
     sinks.write_table(result, output)

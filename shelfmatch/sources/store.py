@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.identifiers import id_path, is_valid_id
+from shelfmatch.session import saved
 
 OP_UPSERT = "upsert"
 OP_DELETE = "delete"
@@ -99,6 +100,26 @@ def new_volumes(store: DataFrame, updates: DataFrame) -> DataFrame:
     return _added(store, winning_versions(updates))
 
 
+def applied_changes(store: DataFrame, updates: DataFrame) -> DataFrame:
+    """The versions ``(path, op, modified, content)`` of the feed that replace, add or remove a stored document.
+
+    These are the winning versions that also beat the stored row.  Only paths
+    and times of the store are read; contents are compared only where both
+    versions carry the same instant.
+    """
+    winners = winning_versions(updates).join(store.select("path", F.col("modified").alias("held")), "path", "left")
+    is_delete = F.col("op") == F.lit(OP_DELETE)
+    winners = saved(winners.where(~(F.col("held").isNull() & is_delete)), "winning-versions")
+    level = (F.col("held") == F.col("modified")) & ~is_delete
+    newer = winners.where(F.col("held").isNull() | (F.col("modified") > F.col("held")) | ((F.col("modified") == F.col("held")) & is_delete))
+    tied = winners.where(level)
+    if not tied.isEmpty():
+        both = tied.join(store.select("path", F.col("content").alias("other")), "path")
+        greater = F.col("content").isNotNull() & (F.col("other").isNull() | (F.col("content") > F.col("other")))
+        newer = newer.unionByName(both.where(greater).drop("other"))
+    return newer.drop("held")
+
+
 def store_as_of(store: DataFrame, updates: DataFrame, instant: dt.datetime | str) -> DataFrame:
     """The store as it stood at ``instant``: only versions modified at or before it count.
 
