@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmatch.operators import grouping, reports
-from shelfmatch.plans import from_tables, jobs, kept_tables, sinks
+from shelfmatch.operators import grouping, reports, summaries
+from shelfmatch.plans import from_tables, jobs, kept_tables, monthly, sinks
 from shelfmatch.session import run_folder
 from shelfmatch.sources.tables import CATALOG_RECORDS, DOC_UPDATES, MANIFEST_LINES, VOLUME_DOCS, read_table
 
@@ -106,6 +106,22 @@ def updated_work_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{after}/{kept_tables.CLUSTERS}").drop("links")
 
 
+def _monthly(spark: SparkSession, folder: str) -> str:
+    output = run_folder(spark, "months")
+    monthly.add_months(spark, read_table(spark, folder, VOLUME_DOCS), output)
+    return output
+
+
+def collection_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and estimated different volumes of ``volume_docs`` month by month, from saved summaries."""
+    return summaries.growth(monthly.month_counts(spark, _monthly(spark, folder)))
+
+
+def group_sizes_from_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated quantiles of duplicate-group size of ``volume_docs``, from saved monthly summaries."""
+    return summaries.size_quantiles(monthly.month_samples(spark, _monthly(spark, folder)))
+
+
 def _written(result: DataFrame, kind: str) -> DataFrame:
     output = run_folder(result.sparkSession, kind)
     sinks.write_table(result, output)
