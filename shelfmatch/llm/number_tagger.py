@@ -13,11 +13,13 @@ OTHER = "other"
 _STEPS, _RATE, _PENALTY = 300, 0.2, 0.002
 _MARK = re.compile(r"\[(\w+):([^\]]*)\]|(\S+)")
 _FORBIDDEN = -1e4
+# Words, padding included, that are tagged side by side, and places of a line scored at a time.
+_WORDS_AT_ONCE, _PLACES_AT_ONCE = 1 << 16, 1 << 10
 
 
 def shape(word: str) -> str:
-    """Upper-case letters as X, others as x, digits as 9; the rest stays.  Only the first 16 signs count."""
-    return "".join("9" if c.isdigit() else "X" if c.isupper() else "x" if c.isalpha() else c for c in word[:16])
+    """Upper-case letters as X, others as x, digits as 9; the rest stays."""
+    return "".join("9" if c.isdigit() else "X" if c.isupper() else "x" if c.isalpha() else c for c in word)
 
 
 def _features(words: Sequence[str], at: int) -> list[str]:
@@ -35,6 +37,9 @@ class NumberTagger:
 
     def __init__(self, examples: Sequence[str] = EXAMPLES):
         lines = [[(w, kind or OTHER) for kind, marked, plain in _MARK.findall(line) for w in (marked or plain).split()] for line in examples]
+        marked = [(kind, sum(map(str.isdigit, words))) for line in examples for kind, words, _ in _MARK.findall(line) if kind]
+        # The fewest digits that a number of each kind has in the examples.
+        self.fewest_digits = {kind: min(n for k, n in marked if k == kind) for kind, _ in marked}
         self.kinds = [OTHER, *sorted({kind for line in lines for _, kind in line} - {OTHER})]
         names = sorted({f for line in lines for i in range(len(line)) for f in _features([w for w, _ in line], i)})
         self._numbers = {name: i for i, name in enumerate(names)}
@@ -42,16 +47,16 @@ class NumberTagger:
         self._steps = np.zeros((len(self.kinds), len(self.kinds)))
         self._train([[w for w, _ in line] for line in lines], [[self.kinds.index(kind) for _, kind in line] for line in lines])
 
-    def _pad(self, lines: Sequence[Sequence[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Feature numbers (lines, words, features), which words exist, and which may have a kind."""
-        longest = max(map(len, lines))
-        features = np.full((len(lines), longest, 9), len(self._numbers))
-        exists, open_ = np.zeros((2, len(lines), longest), bool)
+    def _pad(self, lines: Sequence[Sequence[str]], start: int = 0, end: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Feature numbers (lines, words, features), which words exist, and which may have a kind, from one place to another."""
+        end = max(map(len, lines)) if end is None else end
+        features = np.full((len(lines), end - start, 9), len(self._numbers))
+        exists, open_ = np.zeros((2, len(lines), end - start), bool)
         for i, line in enumerate(lines):
-            exists[i, : len(line)] = True
-            for j, word in enumerate(line):
-                open_[i, j] = any(map(str.isdigit, word))
-                features[i, j] = [self._numbers.get(f, len(self._numbers)) for f in _features(line, j)]
+            for j in range(start, min(end, len(line))):
+                exists[i, j - start] = True
+                open_[i, j - start] = any(map(str.isdigit, line[j]))
+                features[i, j - start] = [self._numbers.get(f, len(self._numbers)) for f in _features(line, j)]
         return features, exists, open_
 
     def _emissions(self, features: np.ndarray, open_: np.ndarray) -> np.ndarray:
@@ -92,21 +97,37 @@ class NumberTagger:
             self._steps += _RATE * up_s / np.sqrt(seen_s)
 
     def tag(self, lines: Sequence[Sequence[str]]) -> list[list[str]]:
-        """The best kinds of all words, by one Viterbi pass over lines padded to equal length."""
-        if not lines:
-            return []
-        features, exists, open_ = self._pad(lines)
-        scores = self._emissions(features, open_)
-        best, back = scores[:, 0], np.zeros(scores.shape, int)
-        for t in range(1, scores.shape[1]):
-            reached = best[:, :, None] + self._steps
-            back[:, t] = np.where(exists[:, t, None], reached.argmax(1), np.arange(len(self.kinds)))
-            best = np.where(exists[:, t, None], reached.max(1) + scores[:, t], best)
-        path = np.zeros(exists.shape, int)
-        path[:, -1] = best.argmax(1)
-        for t in range(scores.shape[1] - 1, 0, -1):
-            path[:, t - 1] = np.take_along_axis(back[:, t], path[:, t, None], 1)[:, 0]
-        return [[self.kinds[k] for k in row[: len(line)]] for row, line in zip(path, lines, strict=True)]
+        """The best kinds of all words.  Lines are whole, however long; those of like length are tagged together."""
+        order = sorted(range(len(lines)), key=lambda i: len(lines[i]))
+        found: list[list[str]] = [[] for _ in lines]
+        while order:
+            longest = len(lines[order[-1]])
+            together = order[-max(1, _WORDS_AT_ONCE // max(longest, 1)) :]
+            del order[-len(together) :]
+            if longest:
+                for i, kinds in zip(together, self._best_paths([lines[i] for i in together], longest), strict=True):
+                    found[i] = kinds
+        return found
+
+    def _best_paths(self, lines: Sequence[Sequence[str]], longest: int) -> list[list[str]]:
+        """One Viterbi pass; only the way back is kept for every place."""
+        back = np.zeros((longest, len(lines), len(self.kinds)), np.uint8)
+        best = None
+        for start in range(0, longest, _PLACES_AT_ONCE):
+            features, exists, open_ = self._pad(lines, start, min(start + _PLACES_AT_ONCE, longest))
+            scores = self._emissions(features, open_)
+            for t in range(scores.shape[1]):
+                if best is None:
+                    best = scores[:, 0]
+                    continue
+                reached = best[:, :, None] + self._steps
+                back[start + t] = np.where(exists[:, t, None], reached.argmax(1), np.arange(len(self.kinds)))
+                best = np.where(exists[:, t, None], reached.max(1) + scores[:, t], best)
+        path = np.zeros((longest, len(lines)), np.uint8)
+        path[-1] = best.argmax(1)
+        for t in range(longest - 1, 0, -1):
+            path[t - 1] = np.take_along_axis(back[t], path[t, :, None], 1)[:, 0]
+        return [[self.kinds[k] for k in row[: len(line)]] for row, line in zip(path.T, lines, strict=True)]
 
 
 def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:

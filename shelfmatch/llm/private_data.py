@@ -101,12 +101,15 @@ def _number_lines(text: str, taken: list[Span]) -> Iterator[tuple[list[str], lis
 
 
 def _tagged_spans(texts: list[str], taken: list[list[Span]], tagger: NumberTagger) -> None:
-    """Add the spans of private numbers to those already found; neighbouring words of a kind are one span."""
+    """Add the spans of private numbers to those already found; neighbouring words of a kind are one span.
+
+    A span with fewer digits than any example of its kind has is dropped.
+    """
     lines, owners = [], []
 
     def settle() -> None:
         for (number, places), kinds in zip(owners, tagger.tag(lines), strict=True):
-            previous = None
+            previous, before = None, len(taken[number])
             for place, kind in zip(places, kinds, strict=False):
                 if place is None or kind == OTHER:
                     previous = None
@@ -119,16 +122,16 @@ def _tagged_spans(texts: list[str], taken: list[list[Span]], tagger: NumberTagge
                     start = taken[number].pop()[1]
                 taken[number].append((kind, start, end))
                 previous = kind
+            enough = [s for s in taken[number][before:] if sum(map(str.isdigit, texts[number][s[1] : s[2]])) >= tagger.fewest_digits[s[0]]]
+            taken[number][before:] = enough
         lines.clear()
         owners.clear()
 
     for number, text in enumerate(texts):
         for words, places in _number_lines(text, taken[number]):
             if any(places):
-                # A long run of numbers is tagged in parts, so that lines are of similar length.
-                for i in range(0, len(places), 64):
-                    lines.append(words[i : i + 64 + _AFTER])
-                    owners.append((number, places[i : i + 64]))
+                lines.append(words)
+                owners.append((number, places))
             if len(lines) >= _LINES_AT_ONCE:
                 settle()
     settle()
