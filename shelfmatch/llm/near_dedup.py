@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.llm import words
+from shelfmatch.llm.hot_keys import join_facts
 from shelfmatch.llm.links import spanning_links
 from shelfmatch.operators.clusters import component_edges
 from shelfmatch.session import checkpoint_dir
@@ -136,14 +137,14 @@ def _neighbourhoods(buckets: DataFrame) -> DataFrame:
 
 def _blocks(near: DataFrame, linked: DataFrame, sets: DataFrame) -> DataFrame:
     """Neighbourhoods with classes not linked to the hub: those classes as queries, all classes as stored rows."""
-    status = near.join(linked.withColumn("linked", F.lit(True)), ["src", "dst"], "left").withColumn("query", F.col("linked").isNull())
+    status = near.join(linked.withColumn("linked", F.lit(True)), ["src", "dst"], "left").withColumn("query", F.col("linked").isNull()).checkpoint()
     parts = lambda n: F.ceil(n / BLOCK_SHINGLES).cast("int")
     sizes = status.groupBy("dst").agg(
         parts(F.sum("n_shingles")).alias("stored_parts"),
         parts(F.sum(F.when(F.col("query"), F.col("n_shingles")))).alias("query_parts"),
         F.count(F.lit(1)).alias("classes"),
     )
-    cut = status.join(sizes.where("classes > 1 and query_parts > 0"), "dst")
+    cut = join_facts(status, sizes.where("classes > 1 and query_parts > 0").checkpoint(), ["dst"], "classes")
     own = lambda n: F.pmod(F.xxhash64("src"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     stored = cut.withColumn("query", F.lit(False)).withColumn("stored_part", own("stored_parts")).withColumn("query_part", every("query_parts"))
