@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmatch.llm import words
@@ -87,8 +87,25 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         long_enough = [len(t) >= SEED_WORDS for t in tokens]
         kept = [t for t, ok in zip(tokens, long_enough, strict=True) if ok]
         seeds = [np.unique(words.shingle_hashes(t, SEED_WORDS)).view(np.int64) for t in kept]
-        columns = [batch.column(0).filter(pa.array(long_enough)), pa.array([t.tobytes() for t in kept], pa.binary()), pa.array(seeds, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["item", "item_words", "seeds"])
+        repeats = [len(t) - SEED_WORDS + 1 - len(s) for t, s in zip(kept, seeds, strict=True)]
+        columns = [batch.column(0).filter(pa.array(long_enough)), pa.array([t.tobytes() for t in kept], pa.binary()), pa.array(seeds, pa.list_(pa.int64())), pa.array(repeats, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["item", "item_words", "seeds", "repeats"])
+
+
+def _telling_seeds(items: DataFrame, met: DataFrame, covered_percent: int) -> DataFrame:
+    """Seeds of which a document must hold at least one to contain the item: ``(item, seed)``.
+
+    A tile of ``n`` words holds ``n - 4`` seeds and no fewer than a fifth of ``n``.  A
+    document that covers enough of an item therefore shares ``m`` of its seeds, and at least one
+    of them when ``m - 1`` are left out.  Those left out are the ones most documents have,
+    so a common run of words pairs no document with an item by itself.
+    """
+    least = F.ceil(F.octet_length("item_words") / 8 * covered_percent / (100 * SEED_WORDS)).cast("int")
+    asked = items.select("item", least.alias("least"), F.explode("seeds").alias("seed"), F.col("repeats"))
+    common = met.groupBy("seed").agg(F.count(F.lit(1)).alias("documents"))
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("documents"), "seed"))
+    # Seeds that an item repeats could be shared several times over, so then none is left out for them.
+    return asked.join(common, "seed").withColumn("place", place).where(F.col("place") > F.col("least") - 1 - F.col("repeats")).select("item", "seed")
 
 
 def _bit(seed: np.ndarray) -> np.ndarray:
@@ -164,13 +181,14 @@ def benchmark_overlaps(
     spark: SparkSession = docs.sparkSession
     checkpoint_dir(spark)
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("string").alias("text"))
-    items = items.mapInArrow(_hashed, "item long, item_words binary, seeds array<long>").checkpoint()
+    items = items.mapInArrow(_hashed, "item long, item_words binary, seeds array<long>, repeats long").checkpoint()
     seeds = items.select("item", F.explode("seeds").alias("seed"))
     bitmap = spark.sparkContext.broadcast(_seed_bitmap(seeds))
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
     found = texts.mapInArrow(_seeded(bitmap), "doc long, stretches binary, seeds array<long>").checkpoint()
-    pairs = found.select("doc", F.explode("seeds").alias("seed")).join(seeds, "seed").select("doc", "item").distinct()
+    met = found.select("doc", F.explode("seeds").alias("seed")).join(seeds.select("seed").distinct(), "seed").checkpoint()
+    pairs = met.join(_telling_seeds(items, met, covered_percent), "seed").select("doc", "item").distinct()
     both = pairs.join(found.select("doc", "stretches"), "doc").join(items.select("item", "item_words"), "item")
     tiled = both.select("doc", "item", "item_words", "stretches").mapInArrow(_tile, "doc long, item long, covered long, words long")
     enough = tiled.where(F.col("covered") * 100 >= F.col("words") * covered_percent)
