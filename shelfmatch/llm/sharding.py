@@ -21,6 +21,8 @@ from shelfmatch.session import checkpoint_dir
 
 RECORD_BYTES = 16
 RANGES_PER_SHARD = 8
+# Most bytes of one range on average; a range is sorted by one task.
+RANGE_BYTES = 512 << 20
 # Sampled keys for each range; with 64, a range is rarely half as large again as planned.
 SAMPLES_PER_RANGE = 64
 OVERFULL = 2.0
@@ -139,7 +141,7 @@ def shard_by_size(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
     rows = docs.withColumns({"size": size, _TIE: tie, _PLACE: _place(text, tie)})
     keys = rows.select(_PLACE, _TIE, "size").checkpoint()
     total = keys.agg(F.sum("size")).first()[0] or 1
-    boundaries = choose_boundaries(keys, total, shards * RANGES_PER_SHARD)
+    boundaries = choose_boundaries(keys, total, max(shards * RANGES_PER_SHARD, -(-total // RANGE_BYTES)))
     rows_before, starts = _shard_starts(keys, boundaries, shards, total)
     placed = _row_numbers(rows, boundaries, rows_before).withColumn(_ROW, _slots(starts)(_ROW))
     return placed.withColumns({"shard": F.col(f"{_ROW}.shard"), "slot": F.col(f"{_ROW}.slot")}).drop(_PLACE, _TIE, _RANGE, _ROW)
