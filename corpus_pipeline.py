@@ -24,22 +24,26 @@ from shelfmatch.llm.private_data import mask_private_data
 from shelfmatch.session import saved
 
 
+# A name that no column of the documents should have.
+KEY = "_pipeline_row_key"
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key of its own for every row, ``_row``, in the order of ``doc_id`` with nulls last.
+    """``docs`` with a key of its own for every row, ``KEY``, in the order of ``doc_id`` with nulls last.
 
     Ids serve as keys where none is null or repeated.  Otherwise the rows are numbered and written, so the numbers stay.
     """
     unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null")
     if unclear.isEmpty():
-        return docs.withColumn("_row", F.col("doc_id"))
+        return docs.withColumn(KEY, F.col("doc_id"))
     # Numbers from before the sort spread the rows of one id over many tasks.
-    ordered = docs.withColumn("_row", F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), "_row")
-    return saved(ordered.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    ordered = docs.withColumn(KEY, F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), KEY)
+    return saved(ordered.withColumn(KEY, F.monotonically_increasing_id()), "rows")
 
 
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows whose key is not among the dropped ones, without their key."""
-    return rows.join(saved(dropped.select("_row").distinct(), "dropped"), "_row", "left_anti").drop("_row")
+    return rows.join(saved(dropped.select(KEY).distinct(), "dropped"), KEY, "left_anti").drop(KEY)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,20 +55,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs
     rows = _keyed(docs)
-    found = identify_languages(rows, model, "_row", "text", F.col("source"), F.col("lang"))
+    found = identify_languages(rows, model, KEY, "text", F.col("source"), F.col("lang"))
     return _without(rows, found.where("not known"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group; documents without words stand alone."""
     rows = _keyed(docs)
-    return _without(rows, near_duplicates(rows, "_row").where("not kept"))
+    return _without(rows, near_duplicates(rows, KEY).where("not kept"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of ``benchmark``."""
     rows = _keyed(docs)
-    return _without(rows, benchmark_overlaps(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_row"))
+    return _without(rows, benchmark_overlaps(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), KEY))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
