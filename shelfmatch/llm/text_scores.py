@@ -16,9 +16,9 @@ How the work is spread:
 * Byte strings with the same last two context bytes meet in one task, which works
   out the whole escape chain of each.  Shorter contexts have 65,536 counts at most
   and are sent to every task.
-* A second pass adds up each text's values.  Those of frequent keys, fewer than
-  ``HOT_KEYS`` of each kind by definition, are sent to the texts.  Only the rare
-  rest is joined by key.
+* A second pass adds up each text's values.  Those of the most frequent keys, at
+  most ``HOT_KEYS`` of each kind, are sent to the texts.  Only the rare rest is
+  joined by key.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from shelfmatch.llm import words
 from shelfmatch.session import saved
 
 CONTEXT_BYTES = 5
-# A key is hot when it makes up more than one in this many occurrences.
+# Most keys of each kind whose values are sent to every task.
 HOT_KEYS = 1 << 20
 
 # Bytes that UTF-8 never uses stand for the places before a text and for its end.
@@ -44,7 +44,7 @@ SYMBOLS = 255
 WORD, STRING, TEXT = 0, 1, 2
 END_WORD = np.uint64(0x5DEECE66D1CE4E5B)
 
-_POSITIONS_AT_ONCE = 1 << 21
+_POSITIONS_AT_ONCE = 1 << 20
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[ord("A") : ord("Z") + 1] += 32
 
@@ -165,6 +165,24 @@ def _string_values(short: Broadcast, context: int):
     return values
 
 
+def _hot_from(counts: DataFrame, hot_keys: int) -> dict[int, int]:
+    """For each kind the least number of occurrences that at most ``hot_keys`` keys reach.
+
+    Keys are counted by the order of magnitude of their occurrences, in steps of an eighth of a power of two.
+    """
+    step = F.floor(F.log2("met") * 8).cast("int").alias("step")
+    by_step = counts.groupBy("kind", step).agg(F.count(F.lit(1)).alias("keys"), F.min("met").alias("least")).collect()
+    reached = {}
+    for kind in (WORD, STRING):
+        room, reached[kind] = hot_keys, np.iinfo(np.int64).max
+        for row in sorted((r for r in by_step if r["kind"] == kind), key=lambda r: -r["step"]):
+            room -= row["keys"]
+            if room < 0:
+                break
+            reached[kind] = row["least"]
+    return reached
+
+
 def _hot(values: DataFrame, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted keys of one kind marked hot, their values, and whether they were learned."""
     rows = values.where((F.col("kind") == kind) & F.col("hot")).select("key", "value", (F.col("learned") > 0).alias("known")).toArrow()
@@ -177,7 +195,7 @@ def _added_up(hot: Broadcast, context: int):
     """One row for each text with the sums over its hot keys, and one for each rare key of a text."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.small_batches(batches, text=3):
+        for batch in words.small_batches(batches, text=3, most_bytes=words.CHUNK_BYTES):
             n = len(batch)
             data, offsets = words.text_buffer(batch.column(3))
             rows = batch.column(0).to_numpy()
@@ -245,8 +263,8 @@ def text_scores(
 
     met = texts.select("held_out", "text").mapInArrow(_counted(context_bytes), _COUNTS)
     counts = saved(met.groupBy("kind", "key").agg(F.sum("learned").alias("learned"), F.sum("met").alias("met")), "text-counts")
-    sizes = {r["kind"]: r for r in counts.groupBy("kind").agg(F.sum("learned").alias("n"), F.count_if(F.col("learned") > 0).alias("v"), F.sum("met").alias("met")).collect()}
-    learned, kinds = (sizes[WORD]["n"], sizes[WORD]["v"]) if WORD in sizes else (0, 0)
+    learned, kinds = counts.where(F.col("kind") == WORD).agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0)).first()
+    hot_from = _hot_from(counts, hot_keys)
 
     strings = counts.where(F.col("kind") == STRING)
     short = np.zeros((256, 256))
@@ -258,8 +276,8 @@ def text_scores(
     word_value = F.log10((F.col("learned") + 1) / F.lit(float(learned + kinds + 1)))
     values = strings.groupBy(pair.alias("pair")).applyInArrow(_string_values(spark.sparkContext.broadcast(short), context_bytes), _COUNTS + ", value double")
     values = values.unionByName(counts.where(F.col("kind") == WORD).withColumn("value", word_value))
-    total = F.when(F.col("kind") == WORD, F.lit(sizes[WORD]["met"] if sizes else 0)).otherwise(F.lit(sizes[STRING]["met"] if sizes else 0))
-    values = saved(values.withColumn("hot", F.col("met") * hot_keys > total), "text-values")
+    least = F.when(F.col("kind") == WORD, F.lit(hot_from[WORD])).otherwise(F.lit(hot_from[STRING]))
+    values = saved(values.withColumn("hot", F.col("met") >= least), "text-values")
 
     hot = spark.sparkContext.broadcast({kind: _hot(values, kind) for kind in (WORD, STRING)})
     rows = texts.mapInArrow(_added_up(hot, context_bytes), _SCORED)
