@@ -32,6 +32,8 @@ NO_LANGUAGE = "und"
 MOST_CELL_BITS = 30
 _BYTES_PER_CELL = 32
 _BITMAP_BITS = 32768
+# Words whose windows are made and compared at a time, which bounds a task's memory however long a text is.
+WORDS_AT_ONCE = 1 << 18
 
 _CUTS = np.zeros(256, bool)
 _CUTS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -49,7 +51,7 @@ class _Words:
         data, offsets = words.text_buffer(batch.column(1))
         self.data = _FOLDED[data]
         self.starts, self.ends, first = words.word_bounds(_SPACED[data], offsets)
-        cuts = np.cumsum(_CUTS[data], dtype=np.int64)[self.starts]
+        cuts = np.searchsorted(np.flatnonzero(_CUTS[data]), self.starts)
         self.follows = np.zeros(len(self.starts), bool)
         self.follows[1:] = cuts[1:] == cuts[:-1]
         self.follows[first[:-1][first[:-1] < len(self.starts)]] = False
@@ -68,7 +70,7 @@ class _Words:
 
 def _pair_counts(cell_bits: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.small_batches(batches):
+        for batch in words.small_batches(batches, most_bytes=words.CHUNK_BYTES):
             found = _Words(batch)
             cells, times = np.unique(found.pair_cells(cell_bits)[found.follows[1:]], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(times)], ["cell", "times"])
@@ -89,45 +91,51 @@ def _frequent_cells(texts: DataFrame, cell_bits: int, min_count: int) -> np.ndar
 
 
 def _windows(frequent: Broadcast, cell_bits: int, longest: int):
-    """Distinct windows of a few megabytes of text with their number."""
+    """Distinct windows with their number, for a bounded number of words at a time."""
 
     def open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = frequent.value
-        names = [f"w{i + 1}" for i in range(longest)]
-        for batch in words.small_batches(batches):
+        for batch in words.small_batches(batches, most_bytes=words.CHUNK_BYTES):
             found = _Words(batch)
-            n = len(found.starts)
-            if n == 0:
-                continue
-            _, first, codes = np.unique(found.hashes, return_index=True, return_inverse=True)
-            spans = zip(found.starts[first].tolist(), found.ends[first].tolist(), strict=True)
-            texts = pa.array([found.data[s:e].tobytes().decode("utf-8", "replace") for s, e in spans] + [""])
-            pad = len(first)
             cells = found.pair_cells(cell_bits)
-            goes_on = np.zeros(n, bool)
-            goes_on[:-1] = found.follows[1:] & ((bits[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1).astype(bool)
-            columns, open_ = [codes], np.ones(n, bool)
-            for i in range(1, longest):
-                open_ = open_ & np.concatenate([goes_on[i - 1 :], np.zeros(min(i - 1, n), bool)])[:n]
-                columns.append(np.where(open_, np.concatenate([codes[i:], np.full(min(i, n), pad)]), pad))
-            columns.append(found.langs)
-            key = np.zeros(n, np.uint64)
-            for column in columns:
-                key = words.mix(key * _STEP + column.astype(np.uint64))
-            _, rows, owner = np.unique(key, return_index=True, return_inverse=True)
-            times = np.bincount(owner, minlength=len(rows))
-            # Different windows of one key are counted apart.
-            apart = np.flatnonzero(np.any([c != c[rows][owner] for c in columns], axis=0))
-            np.subtract.at(times, owner[apart], 1)
-            rows, times = np.concatenate([rows, apart]), np.concatenate([times, np.ones(len(apart), np.int64)])
-            yield pa.RecordBatch.from_arrays(
-                [found.lang_names.take(pa.array(found.langs[rows])), *(texts.take(pa.array(c[rows])) for c in columns[:-1]), pa.array(times)],
-                ["lang", *names, "times"],
-            )
+            goes_on = np.zeros(len(found.starts) + longest, bool)
+            goes_on[: len(cells)] = found.follows[1:] & ((bits[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1).astype(bool)
+            del cells
+            for low in range(0, len(found.starts), WORDS_AT_ONCE):
+                yield _distinct_windows(found, goes_on, low, longest)
 
     return open_windows
 
 
+def _distinct_windows(found: _Words, goes_on: np.ndarray, low: int, longest: int) -> pa.RecordBatch:
+    """The windows that the words from number ``low`` open; they may end after the last of these."""
+    high = min(low + WORDS_AT_ONCE, len(found.starts))
+    n, seen = high - low, slice(low, high + longest - 1)
+    _, first, codes = np.unique(found.hashes[seen], return_index=True, return_inverse=True)
+    spans = zip(found.starts[seen][first].tolist(), found.ends[seen][first].tolist(), strict=True)
+    texts = pa.array([found.data[s:e].tobytes().decode("utf-8", "replace") for s, e in spans] + [""])
+    pad = len(first)
+    codes = np.concatenate([codes, np.full(longest, pad)])
+    columns, open_ = [codes[:n]], np.ones(n, bool)
+    for i in range(1, longest):
+        open_ = open_ & goes_on[low + i - 1 : high + i - 1]
+        columns.append(np.where(open_, codes[i : n + i], pad))
+    columns.append(found.langs[low:high])
+    key = np.zeros(n, np.uint64)
+    for column in columns:
+        key = words.mix(key * _STEP + column.astype(np.uint64))
+    _, rows, owner = np.unique(key, return_index=True, return_inverse=True)
+    times = np.bincount(owner, minlength=len(rows))
+    # Different windows of one key are counted apart.
+    apart = np.flatnonzero(np.any([c != c[rows][owner] for c in columns], axis=0))
+    np.subtract.at(times, owner[apart], 1)
+    rows, times = np.concatenate([rows, apart]), np.concatenate([times, np.ones(len(apart), np.int64)])
+    return pa.RecordBatch.from_arrays(
+        [found.lang_names.take(pa.array(columns[-1][rows])), *(texts.take(pa.array(c[rows])) for c in columns[:-1]), pa.array(times)],
+        ["lang", *(f"w{i + 1}" for i in range(longest)), "times"],
+    )
+
+
 def phrase_counts(docs: DataFrame, longest: int = 5, min_count: int = 100, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Every phrase of up to ``longest`` words that occurs ``min_count`` times in its language.
 
