@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.documents import MATCH_FIELDS, MATCH_KEYS
-from shelfmatch.operators import grouping, linkage, oclc, parsing, reports, resolution, snapshots
+from shelfmatch.operators import compare, grouping, linkage, oclc, parsing, reports, resolution, snapshots, works
+from shelfmatch.operators.stored_numbers import classified_numbered, numbered_documents
 from shelfmatch.plans import sinks
 from shelfmatch.session import saved
 from shelfmatch.sources import files
@@ -36,6 +37,10 @@ KEPT = "kept"
 CROSSWALK = "crosswalk"
 CHECKED = "checked"
 ASSIGNED = "assigned"
+MERGED = "merged"
+SETS = "sets"
+OVERLAP = "overlap"
+NOT_HELD = "not_held"
 SHARES = "shares"
 STORE_ERRORS = sinks.META_ERRORS
 
@@ -241,3 +246,42 @@ def missing_number_job(spark: SparkSession, store: DataFrame, output: str, held_
     assigned.drop("correct", "findable").write.parquet(f"{staging}/{ASSIGNED}")
     linkage.assignment_shares(assigned).write.parquet(f"{staging}/{SHARES}")
     sinks.publish(spark, staging, output)
+
+
+def merged_metadata_job(spark: SparkSession, manifest: DataFrame, store: DataFrame, output: str) -> None:
+    """Merge the copies of every listed volume into one record; write ``merged`` and the error reports.
+
+    A document listed on several manifest lines counts once.
+    """
+    sinks.require_new_output(spark, output)
+    staging = sinks.staging_folder(output)
+    fields = [*MATCH_KEYS, "names", "governmentDocument", "classification", *works.VOTED, *[f for f in works.COLLECTED if f in parsing.FULL_DOCUMENT_FIELDS and f != "oclc"]]
+    parsed = classified_numbered(store, fields)
+    lines = saved(resolution.match_lines(resolution.resolve_manifest(manifest), parsed, ["volumeIdentifier", *fields, "numbers"]), "lines")
+    docs = resolution.grouped_documents(lines).dropDuplicates(["path"])
+    docs = docs.withColumns({"ddc": F.col("classification.ddc"), "lcc": F.col("classification.lcc"), "oclc": F.col("numbers")})
+    works.merged_records(docs).write.parquet(f"{staging}/{MERGED}")
+    sinks.write_error_reports(resolution.error_rows(lines), staging)
+    sinks.publish(spark, staging, output)
+
+
+def complete_sets_job(spark: SparkSession, manifest: DataFrame, store: DataFrame, output: str) -> None:
+    """Assemble one complete set of every listed multi-volume title; write ``sets`` and the error reports."""
+    sinks.require_new_output(spark, output)
+    staging = sinks.staging_folder(output)
+    fields = ("volumeIdentifier", *MATCH_KEYS, "sourceInstitution")
+    lines = saved(lines_from_store(spark, manifest, store, fields=fields), "lines")
+    works.complete_sets(resolution.grouped_documents(lines)).write.parquet(f"{staging}/{SETS}")
+    sinks.write_error_reports(resolution.error_rows(lines), staging)
+    sinks.publish(spark, staging, output)
+
+
+def holdings_overlap_job(spark: SparkSession, records: DataFrame, store: DataFrame, output: str) -> None:
+    """Look for a stored copy of every record; write ``overlap`` and ``not_held``, the records without one."""
+    sinks.require_new_output(spark, output)
+    staging = sinks.staging_folder(output)
+    docs = saved(numbered_documents(store, MATCH_KEYS), "numbered-documents")
+    compare.holdings_overlap(docs, records).write.parquet(f"{staging}/{OVERLAP}")
+    missing = spark.read.parquet(f"{staging}/{OVERLAP}").where("not held").select("volumeIdentifier")
+    missing.write.parquet(f"{staging}/{NOT_HELD}")
+    sinks.publish(spark, staging, output)

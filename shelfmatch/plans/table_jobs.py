@@ -88,6 +88,27 @@ def missing_number_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{output}/{jobs.ASSIGNED}")
 
 
+def merged_metadata_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One record from the copies of each listed volume; returns the merged records."""
+    output = run_folder(spark, "merged")
+    jobs.merged_metadata_job(spark, read_table(spark, folder, MANIFEST_LINES), read_table(spark, folder, VOLUME_DOCS), output)
+    return spark.read.parquet(f"{output}/{jobs.MERGED}")
+
+
+def complete_sets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One complete set of each listed multi-volume title; returns who supplies each part."""
+    output = run_folder(spark, "sets")
+    jobs.complete_sets_job(spark, read_table(spark, folder, MANIFEST_LINES), read_table(spark, folder, VOLUME_DOCS), output)
+    return spark.read.parquet(f"{output}/{jobs.SETS}")
+
+
+def holdings_overlap_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which records of ``catalog_records`` have a copy in ``volume_docs``, and how it was found."""
+    output = run_folder(spark, "overlap")
+    jobs.holdings_overlap_job(spark, read_table(spark, folder, CATALOG_RECORDS), read_table(spark, folder, VOLUME_DOCS), output)
+    return spark.read.parquet(f"{output}/{jobs.OVERLAP}")
+
+
 def stable_group_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """The number of every duplicate group of ``volume_docs`` before and after ``doc_updates``."""
     before, after = run_folder(spark, "groups"), run_folder(spark, "groups")
