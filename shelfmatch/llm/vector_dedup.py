@@ -5,9 +5,11 @@ which on unit vectors is a greatest distance ``reach``.  The search runs over
 coarse inverted lists whose members carry a residual code of one byte for each
 subspace:
 
-* A list is probed when a vector within ``reach`` of the query could lie in it.
-  That follows from the border between the query's own list and the other, so
-  the probes always suffice.
+* A list is probed when a vector within ``reach`` of the query may well lie in it.
+  That follows from the border between the query's own list and the other.  A
+  vector across the border is only missed if it lies almost straight behind it:
+  the step from the query must point there by more than ``BORDER_SIGMAS`` standard
+  deviations of a random direction.  In up to 16 dimensions no vector is missed.
 * Table lookups give the distance from a query to a member's code.  Members
   further off than ``reach`` plus their known coding error cannot be linked.
 * What is left is decided by the exact cosine in double precision.
@@ -39,6 +41,8 @@ SAMPLE_ROWS = 20_000
 SUBSPACES, CODES = 8, 256
 ROWS_PER_LIST, MOST_LISTS = 1000, 4096
 KNOT_RADIUS = 0.02
+# Three in 100,000 random steps point further towards a border than this.
+BORDER_SIGMAS = 4.0
 # Most rows of either side in one comparison task.
 BLOCK_ROWS = 4096
 _QUERIES_AT_ONCE = 128
@@ -85,7 +89,8 @@ class Quantiser:
         return lists, codes.astype(np.uint8), np.sqrt(missed)
 
     def probes(self, row: np.ndarray, own: int, reach: float) -> np.ndarray:
-        """Lists that may hold a vector within ``reach`` of ``row``."""
+        """Lists that may well hold a vector within ``reach`` of ``row``."""
+        reach *= min(1.0, BORDER_SIGMAS / np.sqrt(len(row)))
         distance = ((self.centres - row) ** 2).sum(1)
         border = 2 * reach * np.sqrt(((self.centres - self.centres[own]) ** 2).sum(1))
         return np.flatnonzero(distance - distance[own] <= border + _SLACK)
