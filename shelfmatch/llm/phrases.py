@@ -7,11 +7,12 @@ ends.  Only these windows are counted.  A roll-up over the window's columns then
 adds them up by ever shorter beginnings, which gives the count of every phrase of
 every length at once.
 
-A phrase can only be frequent if all its word pairs are.  A first pass counts
-hashed pairs in cells; a window ends early at a pair whose cell stays below the
-least count.  A cell may hold several pairs, so it never hides a frequent one,
-and counts of what is reported are exact.  The cells grow with the texts up to a
-bitmap of 128 MB; past that they let more windows through and change no result.
+A phrase can only be frequent if all pairs and triples of words in it are.  First
+passes count hashed pairs, then triples of frequent pairs, in cells; a window ends
+early at one whose cell stays below the least count.  A cell may hold several pairs,
+so it never hides a frequent one, and counts of what is reported are exact.  The
+cells grow with the texts up to a bitmap of 128 MB; past that they let more windows
+through and change no result.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ NO_LANGUAGE = "und"
 MOST_CELL_BITS = 30
 _BYTES_PER_CELL = 32
 _BITMAP_BITS = 32768
+# Runs of up to this many words are counted in cells.
+FILTERED_WORDS = 3
 # Words whose windows are made and compared at a time, which bounds a task's memory however long a text is.
 WORDS_AT_ONCE = 1 << 18
 
@@ -62,25 +65,50 @@ class _Words:
         seeds = np.fromiter((int.from_bytes(n.encode()[:8], "little") for n in self.lang_names.to_pylist()), np.uint64, len(self.lang_names))
         self.seeds = words.mix(seeds)[self.langs] if len(seeds) else np.empty(0, np.uint64)
 
-    def pair_cells(self, cell_bits: int) -> np.ndarray:
-        """The cell of every word and its successor."""
-        pairs = words.mix(self.hashes[:-1] * _STEP + self.hashes[1:] + self.seeds[:-1])
-        return (pairs >> np.uint64(64 - cell_bits)).astype(np.int64)
+    def run_cells(self, at: np.ndarray, size: int, cell_bits: int) -> np.ndarray:
+        """The cells of the runs of ``size`` words that start at the given words."""
+        total = self.seeds[at]
+        for k in range(size):
+            total = words.mix(total * _STEP + self.hashes[at + k])
+        return (total >> np.uint64(64 - cell_bits)).astype(np.int64)
+
+    def frequent_runs(self, filters: list[np.ndarray], cell_bits: int) -> list[np.ndarray]:
+        """For runs of one word, two and so on: at which words one starts that may be frequent by the filters given."""
+        open_ = [np.ones(len(self.starts), bool)]
+        for size, bits in enumerate(filters, start=2):
+            at = self.longer_runs(open_[-1], size)
+            cells = self.run_cells(at, size, cell_bits)
+            kept = np.zeros(len(self.starts), bool)
+            kept[at[(bits[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1]] = True
+            open_.append(kept)
+        return open_
+
+    def longer_runs(self, shorter: np.ndarray, size: int) -> np.ndarray:
+        """Where runs of ``size`` words start in one piece, if those of one word less are open at both ends."""
+        n = len(self.starts) - size + 1
+        if n <= 0:
+            return np.empty(0, np.int64)
+        return np.flatnonzero(shorter[:n] & shorter[1 : n + 1] & self.follows[1 : n + 1])
+
+
+def _run_counts(filters: Broadcast, cell_bits: int):
+    """How often each cell is met by runs one word longer than the filters cover."""
 
-
-def _pair_counts(cell_bits: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = len(filters.value) + 2
         for batch in words.small_batches(batches, most_bytes=words.CHUNK_BYTES):
             found = _Words(batch)
-            cells, times = np.unique(found.pair_cells(cell_bits)[found.follows[1:]], return_counts=True)
+            at = found.longer_runs(found.frequent_runs(filters.value, cell_bits)[-1], size)
+            cells, times = np.unique(found.run_cells(at, size, cell_bits), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(times)], ["cell", "times"])
 
     return count
 
 
-def _frequent_cells(texts: DataFrame, cell_bits: int, min_count: int) -> np.ndarray:
-    """One bit for every cell: whether its pairs occur ``min_count`` times together."""
-    counted = texts.mapInArrow(_pair_counts(cell_bits), "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times"))
+def _frequent_cells(texts: DataFrame, filters: list[np.ndarray], cell_bits: int, min_count: int) -> np.ndarray:
+    """One bit for every cell: whether its runs occur ``min_count`` times together."""
+    given = texts.sparkSession.sparkContext.broadcast(filters)
+    counted = texts.mapInArrow(_run_counts(given, cell_bits), "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times"))
     kept = counted.where(F.col("times") >= min_count).select((F.col("cell") + 1).alias("cell"))
     maps = kept.groupBy(F.bitmap_bucket_number("cell").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits"))
     bits = np.zeros(max(1 << cell_bits, _BITMAP_BITS) // 8, np.uint8)
@@ -90,24 +118,21 @@ def _frequent_cells(texts: DataFrame, cell_bits: int, min_count: int) -> np.ndar
     return bits
 
 
-def _windows(frequent: Broadcast, cell_bits: int, longest: int):
+def _windows(filters: Broadcast, cell_bits: int, longest: int):
     """Distinct windows with their number, for a bounded number of words at a time."""
 
     def open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = frequent.value
         for batch in words.small_batches(batches, most_bytes=words.CHUNK_BYTES):
             found = _Words(batch)
-            cells = found.pair_cells(cell_bits)
-            goes_on = np.zeros(len(found.starts) + longest, bool)
-            goes_on[: len(cells)] = found.follows[1:] & ((bits[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1).astype(bool)
-            del cells
+            # Whether a window goes on to its second word, and to each further one by the last run of words.
+            goes_on = [np.concatenate([runs, np.zeros(longest, bool)]) for runs in found.frequent_runs(filters.value, cell_bits)[1:]]
             for low in range(0, len(found.starts), WORDS_AT_ONCE):
                 yield _distinct_windows(found, goes_on, low, longest)
 
     return open_windows
 
 
-def _distinct_windows(found: _Words, goes_on: np.ndarray, low: int, longest: int) -> pa.RecordBatch:
+def _distinct_windows(found: _Words, goes_on: list[np.ndarray], low: int, longest: int) -> pa.RecordBatch:
     """The windows that the words from number ``low`` open; they may end after the last of these."""
     high = min(low + WORDS_AT_ONCE, len(found.starts))
     n, seen = high - low, slice(low, high + longest - 1)
@@ -118,7 +143,8 @@ def _distinct_windows(found: _Words, goes_on: np.ndarray, low: int, longest: int
     codes = np.concatenate([codes, np.full(longest, pad)])
     columns, open_ = [codes[:n]], np.ones(n, bool)
     for i in range(1, longest):
-        open_ = open_ & goes_on[low + i - 1 : high + i - 1]
+        size = min(i + 1, len(goes_on) + 1)
+        open_ = open_ & goes_on[size - 2][low + i + 1 - size : high + i + 1 - size]
         columns.append(np.where(open_, codes[i : n + i], pad))
     columns.append(found.langs[low:high])
     key = np.zeros(n, np.uint64)
@@ -148,10 +174,12 @@ def phrase_counts(docs: DataFrame, longest: int = 5, min_count: int = 100, text_
     )
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     cell_bits = min(MOST_CELL_BITS, max(16, (size // _BYTES_PER_CELL).bit_length()))
-    frequent = spark.sparkContext.broadcast(_frequent_cells(texts, cell_bits, min_count))
+    filters: list[np.ndarray] = []
+    for _ in range(min(FILTERED_WORDS, longest) - 1):
+        filters.append(_frequent_cells(texts, filters, cell_bits, min_count))
     names = [f"w{i + 1}" for i in range(longest)]
     schema = "lang string, " + ", ".join(f"{n} string" for n in names) + ", times long"
-    windows = texts.mapInArrow(_windows(frequent, cell_bits, longest), schema)
+    windows = texts.mapInArrow(_windows(spark.sparkContext.broadcast(filters), cell_bits, longest), schema)
     rolled = windows.rollup("lang", *names).agg(F.sum("times").alias("times"), F.grouping_id().alias("summed"))
     # grouping_id has one bit for each summed column, the last column's lowest.
     length = longest - F.bit_count("summed")
