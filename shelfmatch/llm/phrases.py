@@ -3,9 +3,9 @@
 Texts are lower-cased (A-Z) and cut at punctuation marks and line ends; a phrase
 never crosses a cut.  Every word occurrence opens one window: the word and the
 words that follow it, as many as the longest phrase has, padded where the piece
-ends.  Only these windows are counted.  A roll-up over the window's columns then
-adds them up by ever shorter beginnings, which gives the count of every phrase of
-every length at once.
+ends.  Only these windows are counted.  A roll-up over the columns of the distinct
+windows then adds them up by ever shorter beginnings, which gives the count of every
+phrase of every length at once.
 
 A phrase can only be frequent if all pairs and triples of words in it are.  First
 passes count hashed pairs, then triples of frequent pairs, in cells; a window ends
@@ -180,12 +180,20 @@ def phrase_counts(docs: DataFrame, longest: int = 5, min_count: int = 100, text_
     names = [f"w{i + 1}" for i in range(longest)]
     schema = "lang string, " + ", ".join(f"{n} string" for n in names) + ", times long"
     windows = texts.mapInArrow(_windows(spark.sparkContext.broadcast(filters), cell_bits, longest), schema)
-    rolled = windows.rollup("lang", *names).agg(F.sum("times").alias("times"), F.grouping_id().alias("summed"))
+    counted = saved(windows.groupBy("lang", *names).agg(F.sum("times").alias("times")), "windows")
+
+    # Most words open a window of their own, which has no shorter beginning to add to.
+    alone = F.col(names[1]) == ""
+    rolled = counted.where(~alone).rollup("lang", *names).agg(F.sum("times").alias("times"), F.grouping_id().alias("summed"))
     # grouping_id has one bit for each summed column, the last column's lowest.
     length = longest - F.bit_count("summed")
-    last = F.element_at(F.array(F.lit("all"), *names), length + 1)
-    kept = rolled.where(F.col("lang").isNotNull()).where((length == 0) | ((F.col("times") >= min_count) & (last != "")))
-    return kept.select("lang", length.alias("words"), F.concat_ws(" ", *names).alias("phrase"), "times")
+    last = F.element_at(F.array(*names), F.greatest(length, F.lit(1)))
+    whole = (length > 0) & (last != "") & ((length == 1) | (F.col("times") >= min_count))
+    phrases = rolled.where(whole).select("lang", length.alias("words"), F.concat_ws(" ", *names).alias("phrase"), "times")
+    singles = counted.where(alone).select("lang", F.lit(1).alias("words"), F.col(names[0]).alias("phrase"), "times")
+    found = phrases.unionByName(singles).groupBy("lang", "words", "phrase").agg(F.sum("times").alias("times"))
+    totals = counted.groupBy("lang").agg(F.sum("times").alias("times"))
+    return found.where(F.col("times") >= min_count).unionByName(totals.select("lang", F.lit(0).alias("words"), F.lit("").alias("phrase"), "times"))
 
 
 def _parts(cuts: DataFrame, counted: DataFrame, part: str, name: str) -> DataFrame:
