@@ -95,6 +95,22 @@ def _added(store: DataFrame, winners: DataFrame) -> DataFrame:
     return added.select("path", "modified", "content")
 
 
+def merged_versions(versions: DataFrame, updates: DataFrame) -> DataFrame:
+    """The winning version of every path, deletions included: ``(path, op, modified, content)``.
+
+    ``versions`` holds one winner for each path.  Kept deletions make sure that
+    an older upsert which arrives later does not bring its document back.
+    """
+    rank = F.struct("modified", (F.col("op") == F.lit(OP_DELETE)).alias("is_delete"), "content")
+    winners = winning_versions(updates)
+    change = winners.select("path", F.struct("op", rank.alias("rank")).alias("change"))
+    joined = versions.select("path", "op", "modified", "content").join(change, "path", "left")
+    changed = F.coalesce(F.col("change.rank") > rank, F.lit(False))
+    newest = lambda field, of: F.when(changed, F.col(f"change.{of}")).otherwise(F.col(field)).alias(field)
+    kept = joined.select("path", newest("op", "op"), newest("modified", "rank.modified"), newest("content", "rank.content"))
+    return kept.unionByName(winners.join(versions.select("path"), "path", "left_anti"))
+
+
 def new_volumes(store: DataFrame, updates: DataFrame) -> DataFrame:
     """What the change feed adds: winning versions ``(path, modified, content)`` of paths the store lacks."""
     return _added(store, winning_versions(updates))

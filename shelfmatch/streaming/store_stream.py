@@ -9,13 +9,19 @@ cannot change the result.
 
 Restarts: the stream's progress is checkpointed in ``<state>/checkpoint``; a
 batch that is replayed after a stop finds its log folder marked as complete and
-writes nothing; one stopped midway writes its rows again, which changes nothing.  The log grows with the
-feed; ``compact_store`` folds it into a new store table when wanted.
+writes nothing; one stopped midway writes its rows again, which changes nothing.
+
+The log grows with the feed.  ``compact_log`` folds it into ``<state>/merged``, and
+from then on reading the store takes only later batches; the folders of earlier ones
+are no longer read and may be deleted.
 """
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmatch.plans import sinks
@@ -24,6 +30,7 @@ from shelfmatch.sources import store as store_src
 from shelfmatch.sources.tables import DOC_UPDATES, VOLUME_DOCS, read_table, read_table_stream
 
 CHANGES = "changes"
+MERGED = "merged"
 CHECKPOINT = "checkpoint"
 
 
@@ -59,11 +66,42 @@ def start_change_stream(updates: DataFrame, state: str, available_now: bool = Tr
 
 
 def current_store(spark: SparkSession, store: DataFrame, state: str) -> DataFrame:
-    """The store with every logged change applied: ``(path, modified, content)``."""
-    if not sinks.child_folders(spark, f"{state}/{CHANGES}"):
-        return store.select("path", "modified", "content")
-    log = spark.read.parquet(f"{state}/{CHANGES}").select("path", "op", "modified", "content")
-    return store_src.store_upsert(store, log)
+    """The store with every logged change applied: ``(path, modified, content)``.
+
+    ``store`` is the table that the stream started with; once the log has been compacted it is not read.
+    """
+    merged, log = _merged_and_log(spark, state)
+    if merged is not None:
+        versions = merged if log is None else store_src.merged_versions(merged, log)
+        return versions.where(F.col("op") == store_src.OP_UPSERT).select("path", "modified", "content")
+    return store.select("path", "modified", "content") if log is None else store_src.store_upsert(store, log)
+
+
+def _merged_and_log(spark: SparkSession, state: str, batches: list[str] | None = None) -> tuple[DataFrame | None, DataFrame | None]:
+    """The last compacted versions, and the batches logged since, or those of them named; None where there are none."""
+    done = [name for name in sinks.child_folders(spark, f"{state}/{MERGED}") if sinks.is_complete(spark, f"{state}/{MERGED}/{name}")]
+    last = done[-1].removeprefix("through=") if done else ""
+    batches = sinks.child_folders(spark, f"{state}/{CHANGES}") if batches is None else batches
+    later = [name for name in batches if name.removeprefix("batch=") > last]
+    merged = spark.read.parquet(f"{state}/{MERGED}/{done[-1]}") if done else None
+    log = spark.read.parquet(*[f"{state}/{CHANGES}/{name}" for name in later]).select("path", "op", "modified", "content") if later else None
+    return merged, log
+
+
+def compact_log(spark: SparkSession, store: DataFrame, state: str) -> bool:
+    """Fold the batches logged so far into one table of winning versions; returns whether there were any.
+
+    A batch still being written, or stopped midway, stays in the log with all
+    later ones, since its remaining rows are yet to come.
+    """
+    whole = lambda name: sinks.is_complete(spark, f"{state}/{CHANGES}/{name}")
+    batches = list(takewhile(whole, sinks.child_folders(spark, f"{state}/{CHANGES}")))
+    merged, log = _merged_and_log(spark, state, batches)
+    if log is None:
+        return False
+    base = store.select("path", F.lit(store_src.OP_UPSERT).alias("op"), "modified", "content") if merged is None else merged
+    sinks.write_table(store_src.merged_versions(base, log), f"{state}/{MERGED}/through={batches[-1].removeprefix('batch=')}")
+    return True
 
 
 def compact_store(spark: SparkSession, store: DataFrame, state: str, output: str) -> None:

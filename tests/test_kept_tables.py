@@ -11,6 +11,7 @@ from shelfmatch.operators import kept_groups
 from shelfmatch.plans import kept_tables
 from shelfmatch.session import saved
 from shelfmatch.sources import store as store_src
+from shelfmatch.streaming import store_stream
 from tests import brute_force
 from tests.test_stored_volumes import _numbers
 
@@ -143,3 +144,42 @@ def test_clusters_after_batches(spark, data_dir, scratch, tables):
         got = {r["path"]: (r["cluster"], r["size"], r["changed"]) for r in spark.read.parquet(f"{scratch}/{i}/clusters").collect()}
         assert got == {p: (name, len(paths), paths not in before) for name, paths in after.items() for p in paths}
         before = set(after.values())
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_store_stays_right_when_its_log_is_compacted(spark, data_dir, scratch, tables):
+    store, updates = _tables(spark, data_dir, tables)
+    rows = lambda df: sorted((r["path"], r["modified"], None if r["content"] is None else bytes(r["content"])) for r in df.collect())
+    for i, batch in enumerate(_batches(updates, 4)):
+        store_stream.merge_changes(spark, batch, scratch, i)
+        if i in (1, 2):
+            assert store_stream.compact_log(spark, store, scratch)
+            assert not store_stream.compact_log(spark, store, scratch)
+    # Neither the first store nor compacted batches are read again.
+    unread = store.withColumn("content", F.expr("cast(raise_error('read again') as binary)"))
+    assert rows(store_stream.current_store(spark, unread, scratch)) == rows(store_src.store_upsert(store, updates))
+
+
+def test_a_late_version_does_not_bring_a_deleted_document_back(spark, scratch):
+    at = lambda day: F.lit(f"2020-01-0{day} 00:00:00").cast("timestamp").alias("modified")
+    content = F.lit(b"x").alias("content")
+    store = spark.range(1).select(F.lit("p").alias("path"), at(1), content)
+    deleted = spark.range(1).select(F.lit("p").alias("path"), F.lit("delete").alias("op"), at(5), F.lit(None).cast("binary").alias("content"))
+    late = spark.range(1).select(F.lit("p").alias("path"), F.lit("upsert").alias("op"), at(3), content)
+    store_stream.merge_changes(spark, deleted, scratch, 0)
+    store_stream.compact_log(spark, store, scratch)
+    store_stream.merge_changes(spark, late, scratch, 1)
+    assert store_stream.current_store(spark, store, scratch).isEmpty()
+
+
+def test_a_batch_stopped_midway_is_not_compacted(spark, data_dir, scratch):
+    store, updates = _tables(spark, data_dir, "sf0.001")
+    first, second, third = _batches(updates, 3)
+    store_stream.merge_changes(spark, first, scratch, 0)
+    store_src.winning_versions(second).limit(5).write.parquet(f"{scratch}/{store_stream.CHANGES}/batch={1:020d}")
+    store_stream.merge_changes(spark, third, scratch, 2)
+    store_stream.compact_log(spark, store, scratch)
+    store_stream.merge_changes(spark, second, scratch, 1)
+    got, want = store_stream.current_store(spark, store, scratch), store_src.store_upsert(store, updates)
+    key = lambda df: sorted((r["path"], r["modified"], bytes(r["content"])) for r in df.collect())
+    assert key(got) == key(want)
