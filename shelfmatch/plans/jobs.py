@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.documents import MATCH_FIELDS, MATCH_KEYS
-from shelfmatch.operators import compare, grouping, linkage, oclc, parsing, reports, resolution, snapshots, works
+from shelfmatch.operators import compare, grouping, linkage, oclc, parsing, reports, resolution, retention, snapshots, works
 from shelfmatch.operators.stored_numbers import classified_numbered, numbered_documents
 from shelfmatch.plans import sinks
 from shelfmatch.session import saved
@@ -42,6 +42,8 @@ SETS = "sets"
 OVERLAP = "overlap"
 NOT_HELD = "not_held"
 SHARES = "shares"
+PLAN = "plan"
+LOADS = "loads"
 STORE_ERRORS = sinks.META_ERRORS
 
 
@@ -285,3 +287,13 @@ def holdings_overlap_job(spark: SparkSession, records: DataFrame, store: DataFra
     missing = spark.read.parquet(f"{staging}/{OVERLAP}").where("not held").select("volumeIdentifier")
     missing.write.parquet(f"{staging}/{NOT_HELD}")
     sinks.publish(spark, staging, output)
+
+
+def retention_plan_job(spark: SparkSession, store: DataFrame, output: str) -> None:
+    """Decide who keeps each volume; write ``plan``, one keeper for each group, and ``loads``, what each institution keeps."""
+    sinks.require_new_output(spark, output)
+    staging = sinks.staging_folder(output)
+    docs = parsing.usable_documents(store, (*MATCH_KEYS, "sourceInstitution"))
+    retention.retention_plan(docs).write.parquet(f"{staging}/{PLAN}")
+    retention.retention_loads(spark.read.parquet(f"{staging}/{PLAN}")).write.parquet(f"{staging}/{LOADS}")
+    sinks.publish(spark, staging, output)

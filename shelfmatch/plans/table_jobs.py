@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmatch.functions.documents import MATCH_KEYS
 from shelfmatch.operators import grouping, reports, summaries
 from shelfmatch.plans import from_tables, jobs, kept_tables, monthly, sinks
 from shelfmatch.session import run_folder
@@ -109,6 +110,14 @@ def holdings_overlap_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{output}/{jobs.OVERLAP}")
 
 
+def retention_plan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which institution keeps its copy of each volume of ``volume_docs``, and how many held one."""
+    output = run_folder(spark, "retention")
+    jobs.retention_plan_job(spark, read_table(spark, folder, VOLUME_DOCS), output)
+    plan = spark.read.parquet(f"{output}/{jobs.PLAN}")
+    return plan.select(*MATCH_KEYS, F.size("held_by").cast("long").alias("holders"), "keeper", "path")
+
+
 def stable_group_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """The number of every duplicate group of ``volume_docs`` before and after ``doc_updates``."""
     before, after = run_folder(spark, "groups"), run_folder(spark, "groups")
