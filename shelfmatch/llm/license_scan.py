@@ -39,6 +39,8 @@ CONTAINMENT = 0.8
 BANDS = 24
 # Windows of a class are at least this much longer than its notices, and start this part of their length apart.
 _ROOM, _STEP = 4 / 3, 4
+# Windows are cut from sections that start this many words apart, so that a very long text costs no more a word than others.
+_SECTION = 4096
 # Words of notices that many other texts use too.
 _ORDINARY = frozenset("any available by distributed later licensed of or released subject terms the to under version".split())
 
@@ -116,7 +118,8 @@ def scan_licenses(
     ``containment`` is the share of the best matching notice's shingles that is
     present and ``word`` the number of words before the window that holds it.
     Null, empty and shorter texts than a shingle have no licence and no row.
-    Repeated rows give one result.  Notices need at least five words.
+    Repeated rows give one result, and other columns are not looked at.  Very
+    long texts are scanned whole.  Notices need at least five words.
     """
     listed = [(name, notice_words(text)) for name, text in notices]
     if any(len(words) < SHINGLE_WORDS for _, words in listed):
@@ -127,15 +130,19 @@ def scan_licenses(
     words = anchored.select(F.col(id_col).alias("id"), F.regexp_extract_all(lower, F.lit("([a-z0-9]+)"), F.lit(1)).alias("words"))
 
     sizes = sorted({window_shingles(words) for _, words in listed})
-    starts = lambda n: F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)), F.lit(n // _STEP)), lambda s: F.struct(F.lit(n).alias("window"), s.alias("start"))
+    section = lambda s: F.struct(s.alias("from"), F.slice("words", s + 1, _SECTION + sizes[-1] + SHINGLE_WORDS - 2).alias("part"))
+    first_words = lambda limit, step: F.sequence(F.lit(0), limit, F.lit(step))
+    sections = words.where(F.size("words") >= SHINGLE_WORDS).select(
+        "id", F.explode(F.transform(first_words(F.size("words") - SHINGLE_WORDS, _SECTION), section)).alias("section")
     )
+    last = F.least(F.size("section.part") - SHINGLE_WORDS, F.lit(_SECTION - 1))
+    window = lambda n: lambda s: F.struct(
+        F.lit(n).alias("window"), (F.col("section.from") + s).alias("start"), F.slice("section.part", s + 1, n + SHINGLE_WORDS - 1).alias("part")
+    )
+    cut = F.concat(*[F.transform(first_words(last, n // _STEP), window(n)) for n in sizes])
     windows = (
-        words.where(F.size("words") >= SHINGLE_WORDS)
-        .select("id", "words", F.explode(F.concat(*[starts(n) for n in sizes])).alias("at"))
-        .select("id", "at.*", F.slice("words", F.col("at.start") + 1, F.col("at.window") + SHINGLE_WORDS - 1).alias("part"))
-        .where(F.arrays_overlap("part", F.array(*map(F.lit, anchors))) & (F.size("part") >= SHINGLE_WORDS))
-        .select("id", "window", "start", _hashes(F.col("part")).alias("shingles"))
+        sections.select("id", F.explode(F.filter(cut, lambda w: F.arrays_overlap(w["part"], F.array(*map(F.lit, anchors))))).alias("at"))
+        .select("id", "at.window", "at.start", _hashes(F.col("at.part")).alias("shingles"))
     )
     met = windows.select("*", F.explode(_bands(F.col("shingles"))).alias("band")).join(_templates(docs.sparkSession, listed), ["window", "band"])
     common = F.array_intersect("notice_shingles", "shingles")
