@@ -57,6 +57,13 @@ def host_word_rule(verdict: str, word: str) -> UrlRule:
     return UrlRule(None, verdict, rf"(?i)\A[^/]*(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])", (word,), 0)
 
 
+def phrase_rule(verdict: str, phrase: str) -> UrlRule:
+    """Like ``word_rule``, for words that follow each other with only signs between them, as in ``/free-spins/``."""
+    words = phrase.lower().split()
+    pattern = "[^a-z0-9]+".join(map(re.escape, words))
+    return UrlRule(None, verdict, rf"(?i)(?<![a-z0-9]){pattern}(?![a-z0-9])", tuple(dict.fromkeys(words)), 0)
+
+
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, ASCII letters in lower case."""
     return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1), _UPPER, _LOWER)
@@ -133,6 +140,32 @@ SITE_WORDS = {
     "medicine": "cialis drugstore kamagra levitra meds painkillers pharmacies phentermine pill tramadol valium xanax",
 }
 
+# Words that are innocent alone but mark an unwanted page where they follow each other, in host or path.
+PHRASES = {
+    "adult": (
+        "adult chat, adult dating, adult movies, adult toys, adult video, adult videos, amateur cams, cam girls, casual hookups, "
+        "escort service, free cams, hot singles, live cams, live girls, naked girls, singles near you, strip show, webcam girls"
+    ),
+    "advertising and tracking": (
+        "ad click, ad redirect, ad serve, ad server, affiliate click, affiliate redirect, banner ad, banner click, click redirect, "
+        "click track, conversion pixel, impression pixel, open pixel, pop up ads, sponsored links, track click, track open, web beacon"
+    ),
+    "spam": (
+        "article spinner, bulk email, buy followers, buy likes, buy reviews, cheap essays, cheap seo, claim your prize, cracked apk, "
+        "cracked software, crack download, easy money online, essay writing service, fake diploma, fast cash loans, free gift card, "
+        "free gift cards, get rich quick, instant loan approval, keygen download, make money fast, make money online, miracle cure, "
+        "no credit check, payday loan, payday loans, replica handbags, replica watches, serial key, work from home jobs, you have won"
+    ),
+    "betting": (
+        "bet online, bonus spins, deposit bonus, fixed matches, free bet, free chips, free spins, high roller, live dealer, match odds, "
+        "online slots, scratch cards, slot machine, slot machines, sports bets, video slots"
+    ),
+    "medicine": (
+        "buy antibiotics, buy steroids, cheap drugs, diet drops, discount drugs, drugs online, hair loss cure, male enhancement, "
+        "no prescription, order drugs, prescription free, testosterone booster, weight loss tea, without prescription"
+    ),
+}
+
 EXAMPLE_RULES = (
     address_rule(BLOCK, "net/"),
     address_rule(ALLOW, "example.net/en/"),
@@ -141,9 +174,14 @@ EXAMPLE_RULES = (
 )
 
 
+def unwanted_rules() -> list[UrlRule]:
+    """Rules that block unwanted pages and sites of every category."""
+    rules = [word_rule(BLOCK, w) for w in SPAM_WORDS]
+    rules += [host_word_rule(BLOCK, w) for words in SITE_WORDS.values() for w in words.split()]
+    return rules + [phrase_rule(BLOCK, p) for phrases in PHRASES.values() for p in phrases.split(", ")]
+
+
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict on every address of ``pages``: address rules first, else words that mark unwanted pages and sites."""
+    """The verdict on every address of ``pages``: address rules first, else words and phrases that mark unwanted pages."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
-    rules = [*EXAMPLE_RULES, *(word_rule(BLOCK, w) for w in SPAM_WORDS)]
-    rules += [host_word_rule(BLOCK, w) for words in SITE_WORDS.values() for w in words.split()]
-    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+    return judge_urls(pages, [*EXAMPLE_RULES, *unwanted_rules()]).select("page_id", "host", "path", "rule", "verdict")
