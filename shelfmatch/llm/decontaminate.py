@@ -5,7 +5,7 @@ share, each word used once, so a passage is recognised when its parts come in
 another order or with other text between them.  An item counts as contained
 when the tiles cover a set share of its words.
 
-* Every tile holds a *seed*, a run of ``SEED_WORDS`` words.  A bitmap of fixed
+* Every tile holds a *seed*, a run of ``SEED_WORDS`` words (a shorter item is one seed).  A bitmap of fixed
   size tells which runs of a document can be seeds, and a join on the exact
   seeds then gives the pairs of documents and items to compare.  Nothing else of
   a document leaves its task than the stretches made of possible seeds.
@@ -16,6 +16,7 @@ when the tiles cover a set share of its words.
 
 from __future__ import annotations
 
+import heapq
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -63,17 +64,27 @@ def _matches(item: np.ndarray, text: np.ndarray, item_free: np.ndarray, text_fre
 
 
 def tiled_words(item: np.ndarray, text: np.ndarray, least: int = SEED_WORDS) -> int:
-    """How many words of ``item`` the tiles cover; both are arrays of word hashes."""
+    """How many words of ``item`` the tiles cover; both are arrays of word hashes.
+
+    An item of fewer than ``least`` words is covered as a whole or not at all.
+    """
+    least = min(least, len(item))
     item_free, text_free = np.ones(len(item), bool), np.ones(len(text), bool)
     size = max(least, min(len(item), len(text)))
-    while len(item) >= least and len(text) >= least:
-        longest = 0
-        for n, i, j in sorted(_matches(item, text, item_free, text_free, size), key=lambda m: (-m[0], m[1], m[2])):
-            longest = max(longest, n)
-            if item_free[i : i + n].all() and text_free[j : j + n].all():
-                item_free[i : i + n] = text_free[j : j + n] = False
-        if longest:
-            continue  # runs cut short by a tile may still hold matches of this length
+    while 0 < least <= len(text):
+        found = [(-n, i, j) for n, i, j in _matches(item, text, item_free, text_free, size)]
+        heapq.heapify(found)
+        while found:
+            n, i, j = heapq.heappop(found)
+            free = item_free[i : i - n] & text_free[j : j - n]
+            if free.all():
+                item_free[i : i - n] = text_free[j : j - n] = False
+                continue
+            # What a tile left of this match waits its turn among the shorter ones.
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], free, [False]]).astype(np.int8)))
+            for start, end in edges.reshape(-1, 2).tolist():
+                if end - start >= size:
+                    heapq.heappush(found, (start - end, i + start, j + start))
         if size == least:
             break
         size = max(least, size // 2)
@@ -81,15 +92,21 @@ def tiled_words(item: np.ndarray, text: np.ndarray, least: int = SEED_WORDS) ->
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Items as arrays of word hashes, with their seeds."""
+    """Items as arrays of word hashes, with their seeds and the number of words in a seed."""
     for batch in batches:
         tokens = list(words.text_words(batch.column(1)))
-        long_enough = [len(t) >= SEED_WORDS for t in tokens]
-        kept = [t for t, ok in zip(tokens, long_enough, strict=True) if ok]
-        seeds = [np.unique(words.shingle_hashes(t, SEED_WORDS)).view(np.int64) for t in kept]
-        repeats = [len(t) - SEED_WORDS + 1 - len(s) for t, s in zip(kept, seeds, strict=True)]
-        columns = [batch.column(0).filter(pa.array(long_enough)), pa.array([t.tobytes() for t in kept], pa.binary()), pa.array(seeds, pa.list_(pa.int64())), pa.array(repeats, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["item", "item_words", "seeds", "repeats"])
+        kept = [t for t in tokens if len(t)]
+        sizes = [min(SEED_WORDS, len(t)) for t in kept]
+        seeds = [np.unique(words.shingle_hashes(t, n)).view(np.int64) for t, n in zip(kept, sizes, strict=True)]
+        repeats = [len(t) - n + 1 - len(s) for t, n, s in zip(kept, sizes, seeds, strict=True)]
+        columns = [
+            batch.column(0).filter(pa.array([len(t) > 0 for t in tokens], pa.bool_())),
+            pa.array([t.tobytes() for t in kept], pa.binary()),
+            pa.array(seeds, pa.list_(pa.int64())),
+            pa.array(repeats, pa.int64()),
+            pa.array(sizes, pa.int32()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["item", "item_words", "seeds", "repeats", "seed_words"])
 
 
 def _telling_seeds(items: DataFrame, met: DataFrame, covered_percent: int) -> DataFrame:
@@ -123,28 +140,33 @@ def _seed_bitmap(seeds: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _seeded(bitmap):
-    """For each document with possible seeds: the seeds, and the words of the stretches they make up."""
+def _seeded(bitmap, sizes: list[int]):
+    """For each document with possible seeds: the seeds, and the words of the stretches they make up.
+
+    ``sizes`` are the numbers of words that seeds have.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(bitmap.value, bitorder="little").view(bool)
         for batch in words.small_batches(batches):
             ids, stretches, seeds = [], [], []
             for doc, tokens in zip(batch.column(0).to_pylist(), words.text_words(batch.column(1)), strict=True):
-                if len(tokens) < SEED_WORDS:
-                    continue
-                runs = words.shingle_hashes(tokens, SEED_WORDS)
-                hits = np.flatnonzero(bits[_bit(runs)])
-                if len(hits):
-                    kept = np.zeros(len(tokens) + 1, bool)
-                    for k in range(SEED_WORDS):
+                kept, met = np.zeros(len(tokens) + 1, bool), []
+                for size in sizes:
+                    if len(tokens) < size:
+                        continue
+                    runs = words.shingle_hashes(tokens, size)
+                    hits = np.flatnonzero(bits[_bit(runs)])
+                    met.append(runs[hits])
+                    for k in range(size):
                         kept[hits + k] = True
+                if kept.any():
                     # One word that no item has stands for whatever lies between two stretches.
                     gap = kept[:-1] & ~kept[1:]
                     marked = np.where(kept[:-1], tokens, np.uint64(0))
                     stretches.append(marked[kept[:-1] | np.concatenate([[False], gap[:-1]])].tobytes())
                     ids.append(doc)
-                    seeds.append(np.unique(runs[hits]).view(np.int64))
+                    seeds.append(np.unique(np.concatenate(met)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(stretches, pa.large_binary()), pa.array(seeds, pa.list_(pa.int64()))], ["doc", "stretches", "seeds"]
             )
@@ -175,18 +197,20 @@ def benchmark_overlaps(
 
     ``covered`` of the item's ``words`` lie in tiles, at least
     ``covered_percent`` of them.  Words are separated by white space; ASCII
-    letters compare without case.  Null texts and texts shorter than a seed
-    match nothing, as documents and as items.  Repeated rows give one result.
+    letters compare without case.  An item shorter than a seed is its own seed and
+    must occur as a whole.  Null texts and texts without words match nothing, as
+    documents and as items.  Repeated rows give one result.
     """
     spark: SparkSession = docs.sparkSession
     checkpoint_dir(spark)
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("string").alias("text"))
-    items = items.mapInArrow(_hashed, "item long, item_words binary, seeds array<long>, repeats long").checkpoint()
+    items = items.mapInArrow(_hashed, "item long, item_words binary, seeds array<long>, repeats long, seed_words int").checkpoint()
     seeds = items.select("item", F.explode("seeds").alias("seed"))
     bitmap = spark.sparkContext.broadcast(_seed_bitmap(seeds))
 
+    sizes = sorted(r["seed_words"] for r in items.select("seed_words").distinct().collect())
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
-    found = texts.mapInArrow(_seeded(bitmap), "doc long, stretches binary, seeds array<long>").checkpoint()
+    found = texts.mapInArrow(_seeded(bitmap, sizes), "doc long, stretches binary, seeds array<long>").checkpoint()
     met = found.select("doc", F.explode("seeds").alias("seed")).join(seeds.select("seed").distinct(), "seed").checkpoint()
     pairs = met.join(_telling_seeds(items, met, covered_percent), "seed").select("doc", "item").distinct()
     both = pairs.join(found.select("doc", "stretches"), "doc").join(items.select("item", "item_words"), "item")
