@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmatch.llm.decontaminate import benchmark_overlaps
+from shelfmatch.llm.decontaminate import SEED_WORDS, benchmark_overlaps
 from shelfmatch.llm.languages import identify_languages, learn_trigrams
 from shelfmatch.llm.near_dedup import near_duplicates
 from shelfmatch.llm.packing import pack, word_bpe_path
@@ -66,9 +66,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of ``benchmark``."""
+    """Drop documents that contain a passage of ``benchmark``; items of a few words occur in clean texts too."""
     rows = _keyed(docs)
-    return _without(rows, benchmark_overlaps(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), KEY))
+    found = benchmark_overlaps(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), KEY)
+    return _without(rows, found.where(F.col("words") >= SEED_WORDS))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
