@@ -67,12 +67,27 @@ def lines_from_store(
     spark: SparkSession, manifest: DataFrame, store: DataFrame, num_partitions: int | None = None, fields=MATCH_FIELDS
 ) -> DataFrame:
     """Every manifest line followed to a parsed document looked up in ``store``, or an error."""
+    store = store_src.narrowed_store(resolution.resolve_manifest(manifest), store)
     if num_partitions is not None:
         manifest = _spread(spark, manifest, num_partitions)
     resolved = resolution.resolve_manifest(manifest)
     return resolution.classify_lines_from_store(resolved, store, fields)
 
 
+def sorted_store_job(store: DataFrame, output: str, row_group_bytes: int = 128 << 20) -> None:
+    """Write ``store`` sorted by path, with a Bloom filter of the paths in each row group.
+
+    Jobs with a short manifest then read only the row groups that hold its documents.
+    """
+    options = {
+        "parquet.bloom.filter.enabled#path": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.enable.dictionary#path": "false",  # no path comes twice
+        "parquet.block.size": str(row_group_bytes),
+    }
+    sinks.write_table(store.repartitionByRange("path").sortWithinPartitions("path"), output, **options)
+
+
 def write_dedup_output(spark: SparkSession, lines: DataFrame, output: str, with_meta: bool = False) -> None:
     """Group the parsed lines and write the report and error reports to ``output``."""
     sinks.require_new_output(spark, output)

@@ -74,12 +74,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder.rstrip('/')}/{COMPLETE}")
 
 
-def write_table(df: DataFrame, output: str) -> None:
-    """Write ``df`` as a Parquet table to the new folder ``output``, all or nothing."""
+def write_table(df: DataFrame, output: str, **options: str) -> None:
+    """Write ``df`` as a Parquet table to the new folder ``output``, all or nothing; ``options`` go to the writer."""
     spark = df.sparkSession
     require_new_output(spark, output)
     staging = staging_folder(output)
-    df.write.parquet(staging)
+    df.write.options(**options).parquet(staging)
     publish(spark, staging, output)
 
 

@@ -14,6 +14,7 @@ same store.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ from shelfmatch.session import saved
 OP_UPSERT = "upsert"
 OP_DELETE = "delete"
 
+# Paths of a manifest that are looked for one by one in the store's files.
+SHORT_LIST = 1000
+# Spark passes longer lists of values on to the files as a range only.
+_PUSHED_VALUES = 10
+
 
 def document_lookup(manifest: DataFrame, store: DataFrame) -> DataFrame:
     """Every valid manifest line with its path and the stored document there, if any.
@@ -45,6 +51,23 @@ def document_lookup(manifest: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def narrowed_store(wanted: DataFrame, store: DataFrame, most: int = SHORT_LIST) -> DataFrame:
+    """``store`` cut down to the paths in ``wanted`` where these are few, else ``store`` as it is.
+
+    The paths then reach the Parquet scan, which skips every row group that
+    cannot hold one of them (see ``plans.jobs.sorted_store_job``).  A list of more than
+    ``most`` rows needs most of the store anyway.
+    """
+    rows = wanted.select("path").where("path is not null").limit(most + 1).collect()
+    if len(rows) > most:
+        return store
+    paths = sorted({r["path"] for r in rows})
+    parts = [F.col("path").isin(paths[i : i + _PUSHED_VALUES]) for i in range(0, len(paths), _PUSHED_VALUES)] or [F.lit(False)]
+    while len(parts) > 1:  # a balanced tree stays shallow
+        parts = [reduce(Column.__or__, parts[i : i + 2]) for i in range(0, len(parts), 2)]
+    return store.where(parts[0])
+
+
 def _version() -> Column:
     """A version's rank: later modified first, then delete over upsert, then greater content bytes."""
     return F.struct(
