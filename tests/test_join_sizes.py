@@ -7,7 +7,7 @@ import os
 import pytest
 
 from shelfmatch.functions.documents import MATCH_KEYS
-from shelfmatch.plans import jobs
+from shelfmatch.plans import from_tables, jobs
 from shelfmatch.sources.tables import MANIFEST_LINES, VOLUME_DOCS, read_table
 
 
@@ -16,7 +16,10 @@ def listed_documents(spark, folder):
     return jobs.lines_from_store(spark, read_table(spark, folder, MANIFEST_LINES), read_table(spark, folder, VOLUME_DOCS), fields=fields)
 
 
-QUERIES = [listed_documents]
+QUERIES = [
+    listed_documents,
+    from_tables.error_capture,
+]
 
 
 @pytest.mark.parametrize("query", QUERIES)
