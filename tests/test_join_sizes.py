@@ -19,6 +19,7 @@ def listed_documents(spark, folder):
 QUERIES = [
     listed_documents,
     from_tables.error_capture,
+    from_tables.manifest_reconciliation,
 ]
 
 
