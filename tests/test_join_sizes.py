@@ -20,6 +20,7 @@ QUERIES = [
     listed_documents,
     from_tables.error_capture,
     from_tables.manifest_reconciliation,
+    from_tables.group_membership,
 ]
 
 
