@@ -21,6 +21,7 @@ QUERIES = [
     from_tables.error_capture,
     from_tables.manifest_reconciliation,
     from_tables.group_membership,
+    from_tables.near_duplicate_title_pairs,
 ]
 
 
