@@ -37,3 +37,20 @@ def test_parsed_store_is_not_broadcast(spark, data_dir, capsys, query):
         spark.conf.set(limit, before)
     plan = capsys.readouterr().out
     assert "Join" in plan and "Broadcast" not in plan
+
+
+# Spark takes band rows for twenty times fewer than they are, so these joins must not go by its estimates.
+TITLE_QUERIES = [from_tables.near_duplicate_title_pairs]
+
+
+@pytest.mark.parametrize("query", TITLE_QUERIES)
+def test_title_joins_broadcast_nothing_whatever_spark_expects(spark, data_dir, capsys, query):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1g")
+    try:
+        query(spark, f"{data_dir}/sf0.001").explain()
+    finally:
+        spark.conf.set(limit, before)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
