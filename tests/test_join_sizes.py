@@ -40,7 +40,7 @@ def test_parsed_store_is_not_broadcast(spark, data_dir, capsys, query):
 
 
 # Spark takes band rows for twenty times fewer than they are, so these joins must not go by its estimates.
-TITLE_QUERIES = [from_tables.near_duplicate_title_pairs, from_tables.near_duplicate_titles]
+TITLE_QUERIES = [from_tables.near_duplicate_title_pairs, from_tables.near_duplicate_titles, from_tables.near_duplicate_groups]
 
 
 @pytest.mark.parametrize("query", TITLE_QUERIES)
