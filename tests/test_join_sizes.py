@@ -22,6 +22,7 @@ QUERIES = [
     from_tables.manifest_reconciliation,
     from_tables.group_membership,
     from_tables.near_duplicate_title_pairs,
+    from_tables.group_moves_by_updates,
 ]
 
 
