@@ -45,3 +45,10 @@ def test_dedup_job(spark, scratch, tree, manifest):
     assert lines == ["a.0 a.3 a.6 a.9", "a.1 a.1 a.10 a.4 a.7", "a.11 a.2 a.5 a.8"]
     errors = {r["input"] for r in sinks.read_error_reports(spark, f"{scratch}/out").collect()}
     assert errors == {"nodot", brute_force.pairtree_path("a.missing")}
+
+
+def test_dedup_job_with_meta(spark, scratch, tree, manifest):
+    jobs.dedup_job(spark, manifest, tree, f"{scratch}/out", with_meta=True)
+    lines = sorted(r["line"] for r in sinks.read_report(spark, f"{scratch}/out").collect())
+    ids = ["a.0 a.3 a.6 a.9", "a.1 a.1 a.10 a.4 a.7", "a.11 a.2 a.5 a.8"]
+    assert lines == [f"{members}\ttitle {i}\tnull\tnull" for i, members in enumerate(ids)]
