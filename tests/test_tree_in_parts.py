@@ -52,3 +52,9 @@ def test_dedup_job_with_meta(spark, scratch, tree, manifest):
     lines = sorted(r["line"] for r in sinks.read_report(spark, f"{scratch}/out").collect())
     ids = ["a.0 a.3 a.6 a.9", "a.1 a.1 a.10 a.4 a.7", "a.11 a.2 a.5 a.8"]
     assert lines == [f"{members}\ttitle {i}\tnull\tnull" for i, members in enumerate(ids)]
+
+
+def test_document_store_build(spark, scratch, tree, manifest):
+    paths = sorted(map(brute_force.pairtree_path, TITLES))
+    jobs.document_store_build(spark, manifest, tree, f"{scratch}/store")
+    assert sorted(r["path"] for r in spark.read.parquet(f"{scratch}/store/store").collect()) == paths
