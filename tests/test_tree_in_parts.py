@@ -8,7 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmatch.plans import jobs, sinks
+from shelfmatch.plans import jobs, resumable, sinks
 from tests import brute_force
 
 TITLES = {f"a.{i}": f"title {i % 3}" for i in range(12)}
@@ -58,3 +58,10 @@ def test_document_store_build(spark, scratch, tree, manifest):
     paths = sorted(map(brute_force.pairtree_path, TITLES))
     jobs.document_store_build(spark, manifest, tree, f"{scratch}/store")
     assert sorted(r["path"] for r in spark.read.parquet(f"{scratch}/store/store").collect()) == paths
+
+
+def test_resumable_build(spark, scratch, tree, manifest):
+    paths = sorted(map(brute_force.pairtree_path, TITLES))
+    assert resumable.build_store(spark, manifest, tree, f"{scratch}/build") == 1
+    states = {r["path"]: (r["state"], r["run"]) for r in resumable.path_states(spark, f"{scratch}/build").collect()}
+    assert states == {p: ("stored", 1) for p in paths} | {brute_force.pairtree_path("a.missing"): ("missing", None)}
